@@ -1,0 +1,22 @@
+"""DuckDB SQL stating what some jobs return, one ``<job>.sql`` file per job.
+
+Each file reads the stored tables as views named after them and is used by the
+test suite to check the Spark job's result on the same data.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql"))
+
+
+def load(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {n: load(n) for n in names()}
