@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eddy.functions.html import paragraph_text
 
@@ -15,7 +16,7 @@ DEFAULT_STOP_WORDS = (
 )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def page_text(html: pd.Series) -> pd.Series:
     """Paragraph text of each HTML page (see ``functions.html``); null for null pages."""
     return html.map(paragraph_text, na_action="ignore")
