@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eddy.schemas import CLICK_SCHEMA, MOVEMENT_SCHEMA
 
@@ -28,8 +29,6 @@ MOVEMENT_TOPIC = "user-movement"
 #: Text form accepted for event times, read as UTC.
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 # --------------------------------------------------------------------------- sources
 
@@ -69,57 +68,48 @@ def _value_text(value: Column) -> Column:
 
 
 def _record_type(schema) -> str:
-    """Schema of one record with every field kept as VARIANT, so its JSON type survives."""
-    return "struct<" + ", ".join(f"`{f.name}`: variant" for f in schema.fields) + ">"
+    """Schema of one record: integers and times typed, strings kept as VARIANT.
+
+    The JSON reader nulls an integer or time field holding another JSON type (only
+    that field), but it would turn a number into the text "5" for a string field;
+    keeping string fields as VARIANT lets us check their JSON type first.
+    """
+    def kind(f):
+        name = type(f.dataType).__name__
+        return {"IntegerType": "int", "TimestampType": "timestamp"}.get(name, "variant")
+    return "struct<" + ", ".join(f"`{f.name}`: {kind(f)}" for f in schema.fields) + ">"
 
 
 def _records(text: Column, schema) -> Column:
-    """The message as a one-element array of records, or ``[null]`` if it is not one JSON object.
+    """The message parsed as a JSON array of records, wrapped in brackets.
 
-    The text is parsed once, wrapped in brackets: the parser then rejects trailing
-    content (``{..} xx`` or two objects in a row), and the array size tells whether
-    the text held exactly one value.  Non-object values come back as null records.
+    Wrapping makes the parser reject trailing content (``{..} xx`` or two objects in
+    a row); the array then holds exactly one element when the text was one JSON
+    value, and that element is null unless the value was an object.
     """
-    record = _record_type(schema)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{record}>")
-    return F.when(F.size(parsed) == 1, parsed).otherwise(F.array(F.lit(None).cast(record)))
-
-
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_record_type(schema)}>",
+                       {"timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC"})
 
 
 def _string_field(v: Column) -> Column:
-    return F.when(_json_type(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def _int_field(v: Column) -> Column:
-    return F.when(_json_type(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
-
-
-def _time_field(v: Column) -> Column:
-    kind = _json_type(v)
-    seconds = F.try_variant_get(v, "$", "bigint")
-    text = F.variant_get(v, "$", "string")
-    from_text = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIME_TEXT_FORMAT + "X"))
-    return (F.when(kind.isin(*_INTEGER_TYPES), F.timestamp_seconds(seconds))
-            .when(kind == "STRING", from_text))
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def decode_fields(messages: DataFrame, schema, keep=("topic_partition", "msg_offset")) -> DataFrame:
     """Decode ``msg_value`` into the fields of ``schema`` (int, string or timestamp).
 
-    ``inline`` expands the one-record array into columns.  Besides being the natural
-    way to flatten it, the generator keeps later filters on decoded fields (for
-    example "time is not null") from being pushed below the parse, where they would
-    parse every message a second time.
+    The text is parsed once into a column; ``explode_outer`` then yields exactly one
+    record per message (a null record unless the array holds a single element).
+    The generator also keeps later filters on decoded fields (for example "time is
+    not null") from being pushed below the parse, where they would parse every
+    message a second time.
     """
-    decoders = {"IntegerType": _int_field, "StringType": _string_field,
-                "TimestampType": _time_field}
-    parsed = messages.select(*keep, F.inline(_records(_value_text(F.col("msg_value")), schema)))
-    fields = [decoders[type(f.dataType).__name__](F.col(f.name)).alias(f.name)
-              for f in schema.fields]
-    return parsed.select(*keep, *fields)
+    parsed = messages.select(*keep, _records(_value_text(F.col("msg_value")), schema).alias("_recs"))
+    one = F.when(F.size("_recs") == 1, F.col("_recs"))
+    record = parsed.select(*keep, F.explode_outer(one).alias("_r"))
+    fields = [(_string_field(F.col(f"_r.{f.name}")) if isinstance(f.dataType, T.StringType)
+               else F.col(f"_r.{f.name}")).alias(f.name) for f in schema.fields]
+    return record.select(*keep, *fields)
 
 
 def decode_clicks(messages: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFrame:
