@@ -8,16 +8,17 @@ from eddy.operators import ngrams as ng
 from eddy.operators import sketches as sk
 from eddy.plans import clicks as pc
 from eddy.plans import text as pt
-from eddy.session import fresh_path, has_checkpoint_root
+from eddy.session import fresh_path, has_checkpoint_root, materialize
 
 
 def heavy_hitter_users(spark, base_dir, share=0.01, error=0.001, delta=0.01):
-    clicks = pc.clicks(spark, base_dir).where(F.col("user_id").isNotNull())
-    return sk.heavy_hitters(clicks, "user_id", share, error, delta, est_name="est_clicks")
+    users = pc.clicks(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id")
+    users = materialize(users, spark, "click-users")
+    return sk.heavy_hitters(users, "user_id", share, error, delta, est_name="est_clicks")
 
 
 def frequent_ngrams_sketch(spark, base_dir, share=0.001, error=0.0001, delta=0.01):
-    occ = ng.ngram_occurrences(pt.page_tokens(spark, base_dir), 3)
+    occ = materialize(ng.ngram_occurrences(pt.page_tokens(spark, base_dir), 3), spark, "page-trigrams")
     return sk.heavy_hitters(occ, "ngram", share, error, delta, est_name="est_count")
 
 

@@ -58,3 +58,18 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` once to a new table under the checkpoint root and read it back.
+
+    Used where a job scans the same derived rows more than once (a two-pass
+    sketch): the expensive derivation runs once and later passes read the written
+    table from shared storage, which also cuts the lineage so a lost executor does
+    not recompute it.  Without a checkpoint root the plan is returned unchanged.
+    """
+    if not has_checkpoint_root(spark):
+        return df
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
