@@ -46,3 +46,43 @@ def ngrams(tokens: Column, n: int = 3) -> Column:
     count = F.size(tokens) - F.lit(n - 1)
     starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
+
+
+def words(text: Column, stop_words=DEFAULT_STOP_WORDS) -> Column:
+    """Tokens straight from raw text, in one pass: the same result as ``tokenize(normalize(
+    whitespace_to_spaces(text)))``.
+
+    Lower-casing, one deletion of every run of characters other than a-z and white
+    space (full stops included), and one split on white-space runs replace the
+    step-by-step chain, which rewrote every document three times.
+    """
+    cleaned = F.regexp_replace(F.lower(text), "[^a-z \t\n\r\f]+", "")
+    parts = F.split(cleaned, "[ \t\n\r\f]+")
+    if not stop_words:
+        return F.filter(parts, lambda w: w != F.lit(""))
+    stop = F.array(*[F.lit(w) for w in stop_words])
+    return F.filter(parts, lambda w: (w != F.lit("")) & ~F.array_contains(stop, w))
+
+
+def word_string(text: Column, stop_words=DEFAULT_STOP_WORDS) -> Column:
+    """The tokens of ``words`` as one string, separated by single spaces.
+
+    Everything here is a built-in string function that runs in generated code:
+    lower-case, delete all but letters and white space, delete stop words as whole
+    words, then squeeze white-space runs into single spaces.
+    """
+    s = F.regexp_replace(F.lower(text), "[^a-z \t\n\r\f]+", "")
+    if stop_words:
+        s = F.regexp_replace(s, "\\b(?:" + "|".join(stop_words) + ")\\b", "")
+    return F.trim(F.regexp_replace(s, "[ \t\n\r\f]+", " "))
+
+
+def ngram_texts(words_text: Column, n: int = 3) -> Column:
+    """All runs of ``n`` adjacent words of a single-spaced word string.
+
+    A zero-width look-ahead at every word start captures that word and the next
+    ``n - 1``, so overlapping n-grams come out of one regular-expression scan,
+    without an intermediate array per n-gram.
+    """
+    pattern = "(?<![a-z])(?=([a-z]+(?: [a-z]+){%d}))" % (n - 1)
+    return F.regexp_extract_all(words_text, F.lit(pattern), 1)

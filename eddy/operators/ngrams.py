@@ -33,16 +33,16 @@ def tokenize_text(normalized: DataFrame, id_col: str = "page_id",
 
 def page_tokens(pages: DataFrame, id_col: str = "page_id",
                 stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
-    """Tokens of every page with HTML, in one projection."""
-    return tokenize_text(normalize_text(page_text(pages, id_col), id_col), id_col, stop_words)
+    """Tokens of every page with HTML (paragraph text, then ``functions.text.words``)."""
+    return (page_text(pages, id_col)
+            .select(id_col, tx.words(F.col("text"), stop_words).alias("tokens")))
 
 
 def document_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
     """Tokens of plain-text documents (white space to spaces, then as for pages)."""
-    norm = tx.normalize(tx.whitespace_to_spaces(F.col(text_col)))
     return (docs.where(F.col(text_col).isNotNull())
-            .select(id_col, tx.tokenize(norm, stop_words).alias("tokens")))
+            .select(id_col, tx.words(F.col(text_col), stop_words).alias("tokens")))
 
 
 def token_positions(tokens: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -56,6 +56,40 @@ def ngram_occurrences(tokens: DataFrame, n: int = 3, id_col: str | None = None)
     return tokens.select(*cols, F.explode(tx.ngrams(F.col("tokens"), n)).alias("ngram"))
 
 
+def page_ngrams(pages: DataFrame, n: int = 3, id_col: str | None = None,
+                stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
+    """One row per n-gram occurrence of every page, straight from the HTML.
+
+    The same occurrences as ``ngram_occurrences(page_tokens(pages))``, computed with
+    string functions only (see ``functions.text.word_string``).
+    """
+    cols = [id_col] if id_col else []
+    words = tx.word_string(tx.page_text(F.col("html")), stop_words)
+    return (pages.where(F.col("html").isNotNull())
+            .select(*cols, F.explode(tx.ngram_texts(words, n)).alias("ngram")))
+
+
+def document_ngrams(docs: DataFrame, n: int = 3, text_col: str = "text",
+                    stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
+    """One row per n-gram occurrence of every plain-text document."""
+    words = tx.word_string(F.col(text_col), stop_words)
+    return (docs.where(F.col(text_col).isNotNull())
+            .select(F.explode(tx.ngram_texts(words, n)).alias("ngram")))
+
+
+def count_ngrams(occurrences: DataFrame) -> DataFrame:
+    """Occurrences per distinct n-gram text."""
+    return occurrences.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
+
+
+def rank_top(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent n-grams: count descending, ties by text; rank 1..k."""
+    order = [F.desc("count"), F.asc("ngram")]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "ngram", "count")
+
+
 def ngram_counts(tokens: DataFrame, n: int = 3) -> DataFrame:
     """Occurrences of every distinct n-gram over all documents."""
     return (ngram_occurrences(tokens, n).groupBy("ngram")

@@ -15,11 +15,11 @@ from eddy.sources.tables import read_table
 
 
 def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "click_messages")
+    return read_table(spark, base_dir, "click_messages", spread_rows=True)
 
 
 def movement_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "movement_messages")
+    return read_table(spark, base_dir, "movement_messages", spread_rows=True)
 
 
 def clicks(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:

@@ -7,7 +7,7 @@ from eddy.sources.tables import read_table
 
 
 def articles(spark, base_dir):
-    return read_table(spark, base_dir, "articles")
+    return read_table(spark, base_dir, "articles", columns=["page_id", "html"], spread_rows=True)
 
 
 def page_text(spark, base_dir):
@@ -27,11 +27,11 @@ def page_tokens(spark, base_dir):
 
 
 def ngram_counts(spark, base_dir):
-    return ng.ngram_counts(page_tokens(spark, base_dir))
+    return ng.count_ngrams(ng.page_ngrams(articles(spark, base_dir)))
 
 
 def top_ngrams(spark, base_dir):
-    return ng.top_ngrams(page_tokens(spark, base_dir))
+    return ng.rank_top(ng.count_ngrams(ng.page_ngrams(articles(spark, base_dir))))
 
 
 def top_ngrams_per_page(spark, base_dir):
@@ -43,5 +43,5 @@ def token_positions(spark, base_dir):
 
 
 def top_ngrams_documents(spark, base_dir):
-    docs = read_table(spark, base_dir, "documents")
-    return ng.top_ngrams(ng.document_tokens(docs))
+    docs = read_table(spark, base_dir, "documents", columns=["text"], spread_rows=True)
+    return ng.rank_top(ng.count_ngrams(ng.document_ngrams(docs)))
