@@ -104,10 +104,13 @@ def top_ngrams(tokens: DataFrame, n: int = 3, k: int = 10) -> DataFrame:
                       "ngram", "count")
 
 
-def top_ngrams_per_document(tokens: DataFrame, id_col: str = "page_id", n: int = 3,
+def top_ngrams_per_document(occurrences: DataFrame, id_col: str = "page_id",
                             k: int = 3) -> DataFrame:
-    """The ``k`` most frequent n-grams of each document (rank 1..k within it)."""
-    counts = (ngram_occurrences(tokens, n, id_col).groupBy(id_col, "ngram")
+    """The ``k`` most frequent n-grams of each document (rank 1..k within it).
+
+    ``occurrences`` holds one row per n-gram occurrence with its document id.
+    """
+    counts = (occurrences.groupBy(id_col, "ngram")
               .agg(F.count(F.lit(1)).alias("count")))
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("count"), F.asc("ngram")))
     return (counts.select(id_col, rank.cast("int").alias("rank"), "ngram", "count")

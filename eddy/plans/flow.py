@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators import flow as fl
 from eddy.sources.tables import table_path
+from eddy.session import fresh_path, has_checkpoint_root
 from eddy.sources.warehouse import read_warehouse_table
+from pyspark.sql import functions as F
 
 #: Fixed dates the published figures use; the operators default to today.
 REPORT_AS_OF = "2026-07-01"
@@ -90,10 +92,16 @@ def flow_metrics_report(spark: SparkSession, base_dir: str, output_dir: str | No
                         as_of=REPORT_AS_OF) -> DataFrame:
     """The whole flow report from one read of the work-item table.
 
-    With ``output_dir`` every metric is written as its own Parquet table below it.
-    The yearly pivot, the report's last table, is returned.
+    Every metric is written as its own Parquet table below ``output_dir`` (by
+    default a new folder under the session's checkpoint root, when one is set).
+    While the tables are written the work-item rows are cached, so the warehouse is
+    read once.  The yearly pivot, the report's last table, is returned.
     """
+    if output_dir is None and has_checkpoint_root(spark):
+        output_dir = fresh_path(spark, "flow-metrics-report")
     items = flow_items(spark, base_dir)
+    if output_dir:
+        items = items.cache()
     report = {
         "flow_time": fl.flow_time(items),
         "projects": fl.projects(items),
@@ -107,4 +115,7 @@ def flow_metrics_report(spark: SparkSession, base_dir: str, output_dir: str | No
     if output_dir:
         for name, df in report.items():
             df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+        items.unpersist()
+        return spark.read.parquet(f"{output_dir.rstrip('/')}/flow_time_by_year") \
+            .orderBy(F.desc("year_created"))
     return report["flow_time_by_year"]

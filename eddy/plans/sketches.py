@@ -18,7 +18,7 @@ def heavy_hitter_users(spark, base_dir, share=0.01, error=0.001, delta=0.01):
 
 
 def frequent_ngrams_sketch(spark, base_dir, share=0.001, error=0.0001, delta=0.01):
-    occ = materialize(ng.ngram_occurrences(pt.page_tokens(spark, base_dir), 3), spark, "page-trigrams")
+    occ = materialize(ng.page_ngrams(pt.articles(spark, base_dir), 3), spark, "page-trigrams")
     return sk.heavy_hitters(occ, "ngram", share, error, delta, est_name="est_count")
 
 

@@ -35,7 +35,7 @@ def top_ngrams(spark, base_dir):
 
 
 def top_ngrams_per_page(spark, base_dir):
-    return ng.top_ngrams_per_document(page_tokens(spark, base_dir))
+    return ng.top_ngrams_per_document(ng.page_ngrams(articles(spark, base_dir), id_col="page_id"))
 
 
 def token_positions(spark, base_dir):

@@ -143,8 +143,7 @@ def top_ngrams_monitor(pages: DataFrame, sink: str, checkpoint: str, n: int = 3,
     The counts live in checkpointed state, so a restart does not count a page twice.
     Spark keeps only the ``k`` best rows of the sorted, limited aggregate for the sink.
     """
-    counts = (ng.ngram_occurrences(ng.page_tokens(pages), n).groupBy("ngram")
-              .agg(F.count(F.lit(1)).alias("count")))
+    counts = ng.count_ngrams(ng.page_ngrams(pages, n))
     top = counts.orderBy(F.desc("count"), F.asc("ngram")).limit(k)
 
     def write(batch: DataFrame, batch_id: int) -> None:

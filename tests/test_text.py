@@ -44,7 +44,8 @@ def test_top_ngrams_against_brute_force(spark):
         c.update(" ".join(toks[i:i + 3]) for i in range(len(toks) - 2))
     want = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert got == [(i + 1, g, n) for i, (g, n) in enumerate(want)]
-    per = ng.top_ngrams_per_document(ng.document_tokens(df), id_col="doc_id").collect()
+    per = ng.top_ngrams_per_document(ng.ngram_occurrences(ng.document_tokens(df), 3, "doc_id"),
+                                     id_col="doc_id").collect()
     assert max(r.rank for r in per) == 3
 
 
