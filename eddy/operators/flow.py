@@ -42,6 +42,23 @@ def flow_time(items: DataFrame) -> DataFrame:
             .agg(F.avg(flow_days()).alias("flow_time_days")))
 
 
+FLOW_TIME_QUERY = """
+SELECT project, flow_item,
+       AVG(DATEDIFF(TO_DATE(closed_at), TO_DATE(started_at))) AS avg_flow_time_days
+FROM {view}
+GROUP BY project, flow_item
+"""
+
+
+def flow_time_sql(items: DataFrame, view: str = "flow_item_summary") -> DataFrame:
+    """Flow time through Spark SQL: register ``items`` as a temporary view and query it.
+
+    Same rows as ``flow_time``, with the SQL report's column name ``avg_flow_time_days``.
+    """
+    items.createOrReplaceTempView(view)
+    return items.sparkSession.sql(FLOW_TIME_QUERY.format(view=view))
+
+
 def projects(items: DataFrame) -> DataFrame:
     """Distinct project names."""
     return items.select("project").distinct()

@@ -51,6 +51,13 @@ def latest_updates(spark: SparkSession, path: str, keys) -> DataFrame:
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
+def to_console(result: DataFrame, output_mode: str = "complete", truncate: bool = False,
+               num_rows: int = 20) -> StreamingQuery:
+    """Print every micro-batch of a streaming result (for watching a job by hand)."""
+    return (result.writeStream.outputMode(output_mode).format("console")
+            .option("truncate", str(truncate).lower()).option("numRows", num_rows).start())
+
+
 # --------------------------------------------------------------------------- clicks
 
 def click_session_monitor(messages: DataFrame, sink: str, checkpoint: str,

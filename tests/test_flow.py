@@ -72,3 +72,11 @@ def test_quantiles_rank_error(spark):
         exact_rank = next(i for i, v in enumerate(s) if sum(x <= v for x in s) >= q * len(s))
         ranks = [i for i, v in enumerate(s) if v == got]
         assert min(abs(i - exact_rank) for i in ranks) <= 1
+
+
+def test_flow_time_sql_matches_dataframe(spark):
+    df = items(spark, [(1, "a", "completed", d("2021-01-01"), d("2021-01-01 23:59"), d("2021-01-03"), 2, None, "P"),
+                       (1, "a", "completed", d("2021-01-01"), None, None, None, None, "P")])
+    via_sql = {(r.project, r.flow_item): r.avg_flow_time_days for r in fl.flow_time_sql(df).collect()}
+    via_df = {(r.project, r.flow_item): r.flow_time_days for r in fl.flow_time(df).collect()}
+    assert via_sql == via_df == {("P", 1): 2.0}

@@ -76,3 +76,12 @@ def test_paragraphs_match_simple_extractor_on_pages():
         assert paragraph_text(h) == simple(h)
         checked += 1
     assert checked > 0
+
+
+def test_read_page_files(spark, tmp_path):
+    (tmp_path / "a.html").write_text("<p>one\ntwo</p>")
+    (tmp_path / "b.html").write_text("<div>x</div><p>three</p>")
+    from eddy.sources.pages import read_page_files
+    pages = read_page_files(spark, str(tmp_path))
+    texts = sorted(r.text for r in ng.page_text(pages).collect())
+    assert texts == ["one two", "three"]
