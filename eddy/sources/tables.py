@@ -18,8 +18,12 @@ def spread(df: DataFrame) -> DataFrame:
     for itself.  A large table already scans in many splits and is left as it is,
     so no extra shuffle happens at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API (Spark Connect) plan as they are
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None,
