@@ -141,28 +141,30 @@ def fit_models(counts: pd.DataFrame) -> LanguageModels:
     return models
 
 
-def _chosen(docs: DataFrame, per_language: int) -> DataFrame:
-    """Labelled rows with the smallest id hashes: at most ``per_language`` of each language.
+def _sampled(docs: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` labelled rows of each language, chosen by a hash of the id.
 
-    Every partition keeps its own smallest hashes before they meet.
+    Only the number of rows of each language is counted first, so no row is moved.
     """
-    from pyspark.sql import Window
-
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "doc_id")
-            .withColumn("place", rank).where(F.col("place") <= per_language))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return labelled.select("lang", "text", F.lit(False).alias("apart"))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    return (labelled.where(place < share[F.col("lang")])
+            .select("lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("apart")))
 
 
 def train(docs: DataFrame, per_language: int = 2_000) -> LanguageModels:
     """Fit the models on labelled ``(doc_id, text, lang)`` rows.
 
-    At most ``per_language`` whole documents of each language are used, chosen by a hash
-    of their id.  Every fifth of them is kept apart to calibrate rejection.  All that
+    About ``per_language`` whole documents of each language are used, chosen by a hash of
+    their id.  A fifth of them is kept apart to calibrate rejection.  All that
     reaches the driver are n-gram counts and one figure for each document kept apart.
     """
     table = _character_map()
-    chosen = _chosen(docs, per_language).select("doc_id", "place")
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("lang", "text", (F.col("place") % 5 == 0).alias("apart"))
+    sample = _sampled(docs, per_language)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

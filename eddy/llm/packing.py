@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from eddy.llm.tokens import WordCachedTokenizer
 
 #: Tokens whose remainders are packed together.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 END_ID = 1
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -125,7 +125,7 @@ class _Sequences:
         self.rows = []
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
+def pack_documents(docs: DataFrame, rank_file: str | None = None, window: int = 2048,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise all documents and pack them into sequences of at most ``window`` tokens.
 
@@ -133,10 +133,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence.  Every document ends with token 1, so a null or empty
     text is one token.  Repeated rows are packed as often as they occur, a null id stays
-    null, and other columns are ignored.  ``tokenizer_file`` defaults to
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    null, and other columns are ignored.  ``rank_file`` defaults to
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordCachedTokenizer(path)

@@ -7,47 +7,38 @@ ids wherever it stands.
 
 from __future__ import annotations
 
+import base64
 import re
 from array import array
-from itertools import chain
-
-import numpy as np
 
 WORD_START = re.compile(r"(?= \S)")
 ODD_SPACE = re.compile(r" (?=\s|$)")
-SEPARATOR = "<|endoftext|>"
+#: How the byte-level vocabulary splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The one special token; its string in a text stands for its id, which follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class WordCachedTokenizer:
     """Ids of texts as bytes, each id a little-endian unsigned 32-bit integer.
 
-    About ``max_words`` pieces are cached at most; a full cache is emptied and fills
-    again, so memory is bounded and the ids never change.
+    ``rank_file`` lists the vocabulary's byte strings and ids.  About ``max_words`` pieces
+    are cached at most; a full cache is emptied and fills again, so memory is bounded and
+    the ids never change.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 600_000):
-        from tokenizers import Tokenizer
+    def __init__(self, rank_file: str, max_words: int = 400_000):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.coder = tiktoken.Encoding(rank_file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                       special_tokens={END_OF_TEXT: len(ranks)})
         self.max_words = max_words
         self.cache: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many in one call: the end-of-text token parts them exactly."""
-        for begin in range(0, len(pieces), 20_000):
-            part = pieces[begin:begin + 20_000]
-            joined = [SEPARATOR.join(part[i:i + 100]) + SEPARATOR for i in range(0, len(part), 100)]
-            coded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-            ids = array("I", chain.from_iterable(x.ids for x in coded))
-            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator)
-            raw, start = np.frombuffer(ids, np.uint32).astype("<u4").tobytes(), 0
-            for piece, end in zip(part, ends.tolist(), strict=True):
-                self.cache[piece] = raw[4 * start:4 * end]
-                start = end + 1
-
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.coder.encode(text, allowed_special="all")).tobytes()
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -58,7 +49,7 @@ class WordCachedTokenizer:
         return [first, *map(" ".__add__, rest)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(text) if SEPARATOR not in text else None for text in texts]
+        cut = [self.pieces(text) if END_OF_TEXT not in text else None for text in texts]
         out = []
         begin = 0
         while begin < len(cut):
@@ -68,7 +59,8 @@ class WordCachedTokenizer:
             while end < len(cut) and len(unseen) < self.max_words:
                 unseen.update(set(cut[end] or ()).difference(self.cache))
                 end += 1
-            self._learn(list(unseen))
+            encode = self.coder.encode_ordinary
+            self.cache.update((piece, array("I", encode(piece)).tobytes()) for piece in unseen)
             out += [self._whole(texts[i]) if cut[i] is None else b"".join(map(self.cache.__getitem__, cut[i]))
                     for i in range(begin, end)]
             begin = end
