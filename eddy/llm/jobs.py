@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, lines, packing, secrets
+from eddy.llm import language, lines, near_duplicates, packing, secrets
 from eddy.sources.tables import read_table
 
 
@@ -32,3 +32,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     models = language.train(docs.where(language.learning_part(F.col("doc_id"))))
     return language.identify(docs, models).select(
         "doc_id", (~language.learning_part(F.col("doc_id"))).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exact-copy class and the near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"))
