@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, lines, near_duplicates, packing, secrets
+from eddy.llm import decontaminate, language, lines, near_duplicates, packing, personal_data, secrets
 from eddy.sources.tables import read_table
 
 
@@ -37,3 +37,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact-copy class and the near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the similarity of the passage."""
+    return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the sure spans, all spans."""
+    return personal_data.personal_data_digests(personal_data.find_personal_data(read_table(spark, base_dir, "documents")))
