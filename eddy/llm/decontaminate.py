@@ -18,11 +18,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.shingles import WORDS, blocks, mix, shingle_hashes, word_hashes
+from eddy.llm.shingles import WORDS, mix, shingle_hashes, text_blocks, word_hashes
 
 #: At a similarity of 0.8 two fingerprints differ in 10 of 64 bits on average, with a
 #: standard deviation of 3.
@@ -168,15 +168,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, id
     for items in item_blocks(benchmark, item_id_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def search(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             block = ItemBlock(shared.value)
-            for frame in frames:
-                ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()
-                rows = [(ids[begin + doc], *rest) for begin, end in blocks(texts)
-                        for doc, *rest in block.search(texts[begin:end], threshold)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word", "words"]).astype({"doc_id": "Int64"})
+            for batch in batches:
+                rows = [(begin + doc, *rest) for begin, texts in text_blocks(batch) for doc, *rest in block.search(texts, threshold)]
+                if rows:
+                    number, *columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(number)), *map(pa.array, columns)],
+                                                     ["doc_id", "item_id", "similarity", "first_word", "words"])
 
-        found = found.unionByName(source.mapInPandas(search, schema))
+        found = found.unionByName(source.mapInArrow(search, schema))
     return found
 
 
@@ -186,13 +187,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
     for items in item_blocks(benchmark, item_id_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def clean(batches: Iterator, shared=shared, column=docs.columns.index(text_col)) -> Iterator:
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             block = ItemBlock(shared.value)
             for batch in batches:
-                texts = batch.column(column).to_pylist()
-                keep = np.ones(len(texts), bool)
-                for begin, end in blocks(texts):
-                    keep[[begin + doc for doc, *_ in block.search(texts[begin:end], threshold)]] = False
+                keep = np.ones(batch.num_rows, bool)
+                for begin, texts in text_blocks(batch, text_col):
+                    keep[[begin + doc for doc, *_ in block.search(texts, threshold)]] = False
                 yield batch.take(np.flatnonzero(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -6,8 +6,12 @@ without regard to case.  A text of one to four words is a single shingle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -50,13 +54,17 @@ def shingle_sets(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]
     return out
 
 
-def blocks(texts: list[str | None], max_chars: int = 2_000_000):
-    """Cut a list of texts into ``(begin, end)`` ranges of about ``max_chars`` characters."""
-    begin, chars = 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text or "") + 1
-        if chars >= max_chars:
-            yield begin, i + 1
-            begin, chars = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+def text_blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1_000_000) -> Iterator[tuple[int, list[str | None]]]:
+    """Cut a batch into runs of rows with about ``max_bytes`` of text.
+
+    Yields the number of the first row and the texts; only one run's texts are Python
+    objects at a time, which bounds a task's memory.
+    """
+    texts = batch.column(column)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) + 1)
+    begin = 0
+    while begin < len(texts):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
+        yield begin, texts.slice(begin, end - begin).to_pylist()
+        begin = end
