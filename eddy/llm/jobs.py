@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontaminate, language, lines, near_duplicates, packing, personal_data, secrets
+from eddy.llm import decontaminate, language, lines, near_duplicates, packing, personal_data, scoring, secrets
 from eddy.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the sure spans, all spans."""
     return personal_data.personal_data_digests(personal_data.find_personal_data(read_table(spark, base_dir, "documents")))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    return scoring.score_documents(read_table(spark, base_dir, "documents"))
