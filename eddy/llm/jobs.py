@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontaminate, language, lines, near_duplicates, packing, personal_data, scoring, secrets
+from eddy.llm import decontaminate, language, lines, near_duplicates, nearest, packing, personal_data, scoring, secrets
 from eddy.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of every document, learned from nine tenths of them."""
     return scoring.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth vector, among all vectors."""
+    return nearest.nearest_vectors(read_table(spark, base_dir, "embeddings"))
