@@ -88,12 +88,14 @@ def byte_triples(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 24, np.uint32)
         for batch in batches:
-            for _, texts in text_blocks(batch, max_bytes=4_000_000):
+            for _, texts in text_blocks(batch):
                 coded, scored, _ = framed(texts)
-                codes = (coded[:-2].astype(np.int64) << 16) | (coded[1:-1].astype(np.int64) << 8) | coded[2:]
-                found = np.bincount(codes[scored[2:]])
+                used = np.flatnonzero(np.bincount(coded, minlength=256))  # few of the 256 bytes, so the count is small
+                place = np.searchsorted(used, coded)
+                found = np.bincount(((place[:-2] * len(used) + place[1:-1]) * len(used) + place[2:])[scored[2:]])
                 seen = np.flatnonzero(found)
-                total[seen] += found[seen].astype(np.uint32)
+                a, b, c = (used[x] for x in np.unravel_index(seen, (len(used),) * 3))
+                total[a << 16 | b << 8 | c] += found[seen].astype(np.uint32)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"code": seen, "times": total[seen].astype(np.int64)})
 
