@@ -5,10 +5,11 @@ This small helper tracks just enough of the HTML5 tree-construction rules to fin
 every ``p`` element and its text content:
 
 * a ``p`` is closed by ``</p>``, by the start of another ``p`` or of a block-level
-  element (div, ul, li, h1-h6, footer, table, ...), by the end tag of an element
-  that contains it, and by the end of the body;
+  element (div, ul, li, h1-h6, footer, table, ...), by the end tag of a block-level
+  element that contains it, and by the end of the body; a ``p`` in a button or a table
+  cell leaves the one around it open;
 * a stray ``</p>`` with no open ``p`` creates an empty paragraph;
-* text in script, style, comments and other raw-text elements never counts;
+* text in scripts, styles, templates and comments never counts;
 * character references (``&amp;``, ``&#39;``, named or numeric) are decoded.
 
 Paragraphs are joined with one space and every ASCII white-space character becomes
@@ -26,8 +27,14 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main
 nav ol p plaintext pre search section summary table ul xmp
 """.split())
 
-# Elements whose content is raw text or otherwise never part of a paragraph's text.
-NON_TEXT_ELEMENTS = frozenset("script style template noscript noembed noframes iframe textarea title xmp".split())
+# Elements whose content is never text of the page.
+NON_TEXT_ELEMENTS = frozenset("script style template".split())
+
+# Formatting elements: their end tag leaves a paragraph opened inside them open.
+FORMATTING_ELEMENTS = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+
+# Elements that hide an outer paragraph from the tags inside them ("button scope").
+SCOPE_ELEMENTS = frozenset("applet button caption html marquee object table td template th".split())
 
 # Void elements never get an end tag and hold no text.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,70 +46,60 @@ _WHITESPACE = str.maketrans({"\t": " ", "\n": " ", "\r": " ", "\f": " "})
 
 
 class _ParagraphParser(HTMLParser):
+    """Keeps the open elements, each with the number of its paragraph if it is a ``p``."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.paragraphs: list[str] = []
-        self.stack: list[str] = []          # open elements (lower-case names)
-        self.current: list[str] | None = None
-        self.skip = 0                        # depth inside non-text elements
-
-    def _close_p(self):
-        if self.current is not None:
-            self.paragraphs.append("".join(self.current))
-            self.current = None
-            # drop the p and anything opened inside it
-            while self.stack:
-                top = self.stack.pop()
-                if top in NON_TEXT_ELEMENTS:
-                    self.skip -= 1
-                if top == "p":
-                    break
+        self.paragraphs: list[list[str]] = []     # in the order in which they open
+        self.stack: list[tuple[str, int | None]] = []
+
+    def _pop_to(self, tag):
+        while self.stack and self.stack.pop()[0] != tag:
+            pass
+
+    def _close_p(self) -> bool:
+        for tag, _ in reversed(self.stack):
+            if tag == "p":
+                self._pop_to("p")
+                return True
+            if tag in SCOPE_ELEMENTS:
+                break
+        return False
 
     def handle_starttag(self, tag, attrs):
         if tag in P_CLOSING_START_TAGS:
             self._close_p()
         if tag in VOID_ELEMENTS:
             return
-        if tag in NON_TEXT_ELEMENTS:
-            self.skip += 1
-        self.stack.append(tag)
         if tag == "p":
-            self.current = []
+            self.paragraphs.append([])
+        self.stack.append((tag, len(self.paragraphs) - 1 if tag == "p" else None))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and tag != "p":
-            self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)          # the slash means nothing in HTML
 
     def handle_endtag(self, tag):
         if tag == "p":
-            if self.current is None:
-                self.paragraphs.append("")   # stray </p> makes an empty paragraph
-            else:
-                self._close_p()
+            if not self._close_p():
+                self.paragraphs.append([])        # stray </p> makes an empty paragraph
             return
         if tag in BODY_END_TAGS:
-            self._close_p()
+            self.stack.clear()
             return
-        if tag not in self.stack:
-            return                            # unmatched end tag: ignored
-        last = len(self.stack) - 1 - self.stack[::-1].index(tag)
-        if self.current is not None and "p" in self.stack[last + 1:]:
-            self._close_p()                   # the element containing the p ends
-        while self.stack:
-            top = self.stack.pop()
-            if top in NON_TEXT_ELEMENTS:
-                self.skip -= 1
-            if top == tag:
-                break
+        at = next((i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] == tag), None)
+        if at is None:
+            return                                # unmatched end tag: ignored
+        holds_block = any(t in P_CLOSING_START_TAGS or t in SCOPE_ELEMENTS for t, _ in self.stack[at + 1:])
+        if tag in FORMATTING_ELEMENTS:
+            del self.stack[at]
+        elif not holds_block or tag in P_CLOSING_START_TAGS or tag in SCOPE_ELEMENTS:
+            del self.stack[at:]
 
     def handle_data(self, data):
-        if self.current is not None and self.skip == 0:
-            self.current.append(data)
-
-    def close(self):
-        super().close()
-        self._close_p()
+        if not any(tag in NON_TEXT_ELEMENTS for tag, _ in self.stack):
+            for _, number in self.stack:
+                if number is not None:
+                    self.paragraphs[number].append(data)
 
 
 def paragraph_text(html: str | None) -> str | None:
@@ -112,4 +109,4 @@ def paragraph_text(html: str | None) -> str | None:
     parser = _ParagraphParser()
     parser.feed(html)
     parser.close()
-    return " ".join(parser.paragraphs).translate(_WHITESPACE)
+    return " ".join("".join(parts) for parts in parser.paragraphs).translate(_WHITESPACE)

@@ -131,19 +131,17 @@ def flow_efficiency(items: DataFrame) -> DataFrame:
                     F.when(F.col("flow_time_days") != 0, eff).alias("flow_efficiency")))
 
 
-def flow_time_by_year(items: DataFrame, project_values=DEFAULT_PIVOT_PROJECTS,
-                      limit: int | None = 5) -> DataFrame:
+def flow_time_by_year(items: DataFrame, project_values=DEFAULT_PIVOT_PROJECTS) -> DataFrame:
     """Mean flow time per creation year (text), one column per listed project.
 
     Passing the project values up front spares Spark a pass to find them.  The
-    latest ``limit`` years come first.
+    latest year comes first.
     """
     yearly = (items.select(F.date_format("created_at", "y").alias("year_created"), "project",
                            flow_days().alias("flow_time_days"))
               .groupBy("year_created").pivot("project", list(project_values))
               .agg(F.avg("flow_time_days")))
-    ordered = yearly.orderBy(F.desc("year_created"))
-    return ordered.limit(limit) if limit else ordered
+    return yearly.orderBy(F.desc("year_created"))
 
 
 def completed_between(items: DataFrame, start, end) -> DataFrame:

@@ -54,6 +54,7 @@ def _walk(batches: Iterator[pd.DataFrame], key: str, value: str, rate: float,
         keys = pdf[key].to_numpy(dtype=object)
         vals = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
         est = np.empty(len(pdf))
+        began = pdf["_n"].to_numpy(dtype="float64", na_value=np.nan) if "_n" in pdf else np.full(len(pdf), np.nan)
         # split the batch into runs of equal keys
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         ends = np.r_[starts[1:], len(keys)]
@@ -63,6 +64,9 @@ def _walk(batches: Iterator[pd.DataFrame], key: str, value: str, rate: float,
                 if cur_key is not None and not running:
                     finals.append((cur_key, m, n))
                 cur_key, m, n = k, None, 0
+                if not np.isnan(began[s]):  # the key's first row holds an earlier state
+                    m, n = pdf["_m"].iloc[s], int(began[s])
+                    m = None if pd.isna(m) else float(m)
             seg, m = median_steps(vals[s:e], rate, m)
             est[s:e] = seg
             n += int(np.count_nonzero(~np.isnan(vals[s:e])))
@@ -83,12 +87,20 @@ def _sorted_by_key(rows: DataFrame, key: str, seq: str, num_partitions: int | No
 
 def median_estimate(rows: DataFrame, rate: float = 1.0, key: str = "stream_key",
                     value: str = "value", seq: str = "seq",
-                    num_partitions: int | None = None) -> DataFrame:
-    """Final estimate and number of non-null values per key."""
+                    num_partitions: int | None = None, start: DataFrame | None = None) -> DataFrame:
+    """Final estimate and number of non-null values per key.
+
+    ``start`` is an earlier result over rows that come before these; the estimates go on
+    from there, and keys without new rows keep theirs.
+    """
     schema = T.StructType([T.StructField(key, T.StringType()),
                            T.StructField("median_estimate", T.DoubleType()),
                            T.StructField("n", T.LongType())])
-    src = _sorted_by_key(rows.select(key, seq, value), key, seq, num_partitions)
+    rows = rows.select(key, seq, value)
+    if start is not None:  # the state is a row before all others of its key: nulls sort first
+        rows = rows.unionByName(start.select(key, F.col("median_estimate").alias("_m"), F.col("n").alias("_n")),
+                                allowMissingColumns=True)
+    src = _sorted_by_key(rows, key, seq, num_partitions)
     return src.mapInPandas(lambda it: _walk(it, key, value, rate, False, seq), schema)
 
 
@@ -101,26 +113,3 @@ def running_median_estimate(rows: DataFrame, rate: float = 1.0, key: str = "stre
                            T.StructField("median_estimate", T.DoubleType())])
     src = _sorted_by_key(rows.select(seq, key, value), key, seq, num_partitions)
     return src.mapInPandas(lambda it: _walk(it, key, value, rate, True, seq), schema)
-
-
-def median_estimate_state_update(key, pdfs, state, rate: float = 1.0,
-                                 value: str = "value", seq: str = "seq"):
-    """``applyInPandasWithState`` function carrying (estimate, n) across micro-batches.
-
-    Within a micro-batch the key's rows are applied in ``seq`` order.
-    """
-    m, n = (None, 0)
-    if state.exists:
-        m, n = state.get
-        m = None if m is None or (isinstance(m, float) and np.isnan(m)) else m
-    for pdf in pdfs:
-        pdf = pdf.sort_values(seq)
-        vals = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-        _, m = median_steps(vals, rate, m)
-        n += int(np.count_nonzero(~np.isnan(vals)))
-    state.update((m, n))
-    yield pd.DataFrame({"stream_key": [key[0]], "median_estimate": [m], "n": [n]})
-
-
-MEDIAN_STATE_SCHEMA = "m double, n long"
-MEDIAN_OUTPUT_SCHEMA = "stream_key string, median_estimate double, n long"

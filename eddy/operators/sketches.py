@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.hashing import hash_position
+from eddy.session import materialize
 
 
 def count_min_shape(error: float, delta: float) -> tuple[int, int]:
@@ -47,7 +48,8 @@ def heavy_hitters(items: DataFrame, item: str, share: float, error: float,
     """
     depth, width = count_min_shape(error, delta)
     src = items.where(F.col(item).isNotNull()).select(item)
-    cells = count_min_cells(src, item, error, delta)
+    # stored once: at most depth * width rows, which the total and every sketch row read
+    cells = materialize(count_min_cells(src, item, error, delta), items.sparkSession, "count-min-cells")
     total = cells.where(F.col("row") == 0).select(F.sum("count")).scalar()
     heavy = cells.where(F.col("count") >= F.lit(share) * total)
     probe = src.select(item, *[hash_position(F.col(item), r, width).alias(f"_c{r}")

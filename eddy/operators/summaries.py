@@ -80,14 +80,13 @@ def reservoir_sample(rows: DataFrame, seed: int, value: str = "value", seq: str
     """One uniformly chosen non-null value per key, repeatable for a seed.
 
     Every row gets a seeded 64-bit hash of its unique ``seq``; the row with the
-    smallest (hash, seq) wins.  That is a uniform pick independent of row order and
+    smallest hash wins.  That is a uniform pick independent of row order and
     partitioning, and it merges like a minimum, so hot keys reduce map-side.
     """
     h = F.xxhash64(F.lit(seed).cast("bigint"), F.col(seq))
-    pick = F.min(F.when(F.col(value).isNotNull(),
-                        F.struct(h.alias("h"), F.col(seq).alias("s"), F.col(value).alias("v"))))
-    return (rows.groupBy(*by).agg(pick.alias("_p"), F.count(value).alias("n"))
-            .select(*by, F.col("_p.v").alias("sample"), F.col("_p.s").alias("sample_seq"), "n"))
+    order = F.when(F.col(value).isNotNull(), h)
+    return rows.groupBy(*by).agg(F.min_by(value, order).alias("sample"), F.min_by(seq, order).alias("sample_seq"),
+                                 F.count(value).alias("n"))
 
 
 def approx_median(rows: DataFrame, value: str = "value", by=("stream_key",),

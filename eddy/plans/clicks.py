@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators import clickstream as cs
 from eddy.operators.interval_join import clicks_after_movements as _pair_clicks
+from eddy.session import fresh_path, materialize
 from eddy.sources import messages as msg
 from eddy.sources.tables import read_table
 
 
 def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "click_messages", spread_rows=True)
+    return read_table(spark, base_dir, "click_messages")
 
 
 def movement_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "movement_messages", spread_rows=True)
+    return read_table(spark, base_dir, "movement_messages")
 
 
 def clicks(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
@@ -40,15 +41,23 @@ def decode_movement_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def click_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return msg.click_rejects(click_messages(spark, base_dir))
+    """The rejected messages, as stored in their own quarantine table."""
+    return materialize(msg.click_rejects(click_messages(spark, base_dir)), spark, "click-message-rejects")
+
+
+def published(spark: SparkSession, messages: DataFrame, topic: str) -> DataFrame:
+    """Publish messages to a stored topic table; return its keys and values."""
+    table = fresh_path(spark, topic)
+    msg.publish(messages, topic, table=table)
+    return spark.read.parquet(table).select("key", "value")
 
 
 def encode_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return msg.encode_clicks(clicks(spark, base_dir))
+    return published(spark, msg.encode_clicks(clicks(spark, base_dir)), msg.CLICK_TOPIC)
 
 
 def encode_movement_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return msg.encode_movements(movements(spark, base_dir))
+    return published(spark, msg.encode_movements(movements(spark, base_dir)), msg.MOVEMENT_TOPIC)
 
 
 def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators import flow as fl
 from eddy.sources.tables import table_path
-from eddy.session import fresh_path, has_checkpoint_root
+from eddy.session import fresh_path, materialize
 from eddy.sources.warehouse import read_warehouse_table
 from pyspark.sql import functions as F
 
@@ -69,7 +69,8 @@ def completed_between(spark, base_dir):
 
 
 def flow_item_quarantine(spark, base_dir):
-    return fl.flow_item_quarantine(flow_items(spark, base_dir))
+    """The rows set aside, as stored in their own quarantine table."""
+    return materialize(fl.flow_item_quarantine(flow_items(spark, base_dir)), spark, "flow-item-quarantine")
 
 
 def flow_time_quantiles(spark, base_dir):
@@ -93,15 +94,12 @@ def flow_metrics_report(spark: SparkSession, base_dir: str, output_dir: str | No
     """The whole flow report from one read of the work-item table.
 
     Every metric is written as its own Parquet table below ``output_dir`` (by
-    default a new folder under the session's checkpoint root, when one is set).
+    default a new folder below the session's shared folder).
     While the tables are written the work-item rows are cached, so the warehouse is
     read once.  The yearly pivot, the report's last table, is returned.
     """
-    if output_dir is None and has_checkpoint_root(spark):
-        output_dir = fresh_path(spark, "flow-metrics-report")
-    items = flow_items(spark, base_dir)
-    if output_dir:
-        items = items.cache()
+    output_dir = (output_dir or fresh_path(spark, "flow-metrics-report")).rstrip("/")
+    items = flow_items(spark, base_dir).cache()
     report = {
         "flow_time": fl.flow_time(items),
         "projects": fl.projects(items),
@@ -112,10 +110,7 @@ def flow_metrics_report(spark: SparkSession, base_dir: str, output_dir: str | No
         "flow_efficiency": fl.flow_efficiency(items),
         "flow_time_by_year": fl.flow_time_by_year(items),
     }
-    if output_dir:
-        for name, df in report.items():
-            df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-        items.unpersist()
-        return spark.read.parquet(f"{output_dir.rstrip('/')}/flow_time_by_year") \
-            .orderBy(F.desc("year_created"))
-    return report["flow_time_by_year"]
+    for name, df in report.items():
+        df.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+    items.unpersist()
+    return spark.read.parquet(f"{output_dir}/flow_time_by_year").orderBy(F.desc("year_created"))

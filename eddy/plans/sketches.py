@@ -8,17 +8,16 @@ from eddy.operators import ngrams as ng
 from eddy.operators import sketches as sk
 from eddy.plans import clicks as pc
 from eddy.plans import text as pt
-from eddy.session import fresh_path, has_checkpoint_root, materialize
+from eddy.session import fresh_path
 
 
 def heavy_hitter_users(spark, base_dir, share=0.01, error=0.001, delta=0.01):
     users = pc.clicks(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id")
-    users = materialize(users, spark, "click-users")
     return sk.heavy_hitters(users, "user_id", share, error, delta, est_name="est_clicks")
 
 
 def frequent_ngrams_sketch(spark, base_dir, share=0.001, error=0.0001, delta=0.01):
-    occ = materialize(ng.page_ngrams(pt.articles(spark, base_dir), 3), spark, "page-trigrams")
+    occ = ng.page_ngrams(pt.articles(spark, base_dir), 3)
     return sk.heavy_hitters(occ, "ngram", share, error, delta, est_name="est_count")
 
 
@@ -29,14 +28,11 @@ def daily_user_sketches(spark, base_dir):
 def approx_distinct_users_by_day(spark, base_dir, sketch_dir: str | None = None):
     """Estimates per day from daily theta sketches.
 
-    The sketches are stored first (in ``sketch_dir``, or in a new folder under the
-    session's checkpoint root when one is configured) and the estimates are read
+    The sketches are stored first (in ``sketch_dir``, or in a new folder below the
+    session's shared folder) and the estimates are read
     back from the stored sketches, which later jobs can merge into any period.
     """
     sketches = daily_user_sketches(spark, base_dir)
-    if sketch_dir is None and has_checkpoint_root(spark):
-        sketch_dir = fresh_path(spark, "daily-user-sketches")
-    if sketch_dir:
-        sketches.write.mode("overwrite").parquet(sketch_dir)
-        sketches = spark.read.parquet(sketch_dir)
-    return sk.sketch_estimates(sketches)
+    sketch_dir = sketch_dir or fresh_path(spark, "daily-user-sketches")
+    sketches.write.mode("overwrite").parquet(sketch_dir)
+    return sk.sketch_estimates(spark.read.parquet(sketch_dir))

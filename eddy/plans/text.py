@@ -7,7 +7,7 @@ from eddy.sources.tables import read_table
 
 
 def articles(spark, base_dir):
-    return read_table(spark, base_dir, "articles", columns=["page_id", "html"], spread_rows=True)
+    return read_table(spark, base_dir, "articles", columns=["page_id", "html"])
 
 
 def page_text(spark, base_dir):
@@ -43,5 +43,5 @@ def token_positions(spark, base_dir):
 
 
 def top_ngrams_documents(spark, base_dir):
-    docs = read_table(spark, base_dir, "documents", columns=["text"], spread_rows=True)
+    docs = read_table(spark, base_dir, "documents", columns=["text"])
     return ng.rank_top(ng.count_ngrams(ng.document_ngrams(docs)))

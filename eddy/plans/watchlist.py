@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eddy.operators import bloom
+from eddy.session import fresh_path
 from eddy.sources.tables import read_table
 
 PROBE_LIST = "probe_batch"
@@ -32,7 +33,10 @@ def watchlist_filter(spark, base_dir) -> bloom.BloomFilter:
 
 
 def bloom_build(spark, base_dir):
-    return watchlist_filter(spark, base_dir).bits
+    """Store the filter with its size and seeds; return the stored bitmap."""
+    path = fresh_path(spark, "watchlist-filter")
+    bloom.save(watchlist_filter(spark, base_dir), path)
+    return bloom.load(spark, path).bits
 
 
 def bloom_fill_estimate(spark, base_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job in the library assumes: UTC session time, ANSI SQL, adaptive
 #: query execution with skew-join splitting and partition coalescing.
@@ -29,50 +29,50 @@ def build_session(master: str | None = None, app_name: str = "eddy",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir`` or else the warehouse.
 
-    Streaming checkpoints, quarantine tables and lineage cuts all live below it, so
-    they survive the loss of any executor.  The library never invents a local
-    folder: if the setting is missing the caller has to provide one.
+    Streaming checkpoints, quarantine tables and lineage cuts all live below it, so they
+    survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-            root = jdir.get() if jdir.isDefined() else None
-        except Exception:  # no JVM context in this session (Spark Connect)
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder path below the shared folder for one run of a job."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, spark: SparkSession, name: str):
-    """Write ``df`` once to a new table under the checkpoint root and read it back.
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared folder and read it back.
 
-    Used where a job scans the same derived rows more than once (a two-pass
-    sketch): the expensive derivation runs once and later passes read the written
-    table from shared storage, which also cuts the lineage so a lost executor does
-    not recompute it.  Without a checkpoint root the plan is returned unchanged.
+    Used where a job scans the same derived rows more than once: the derivation runs once,
+    and a lost executor does not repeat it.
     """
-    if not has_checkpoint_root(spark):
-        return df
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Workspace:
+    """The intermediate tables of one job, deleted when the ``with`` block ends.
+
+    What the job returns has to be stored outside, for example by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, fresh_path(spark, name)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``materialize`` below this workspace's own folder."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

@@ -8,6 +8,7 @@ as null.  No type inference: schemas come from the header, all strings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 READ_OPTIONS = {
@@ -38,8 +39,14 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
     ``multiline`` allows quoted line breaks, at the price of reading each file in
     one task.
     """
-    return (spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
-            .csv(path))
+    return trimmed(spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+                   .csv(path))
+
+
+def trimmed(rows: DataFrame) -> DataFrame:
+    """Text columns without trailing white space, also inside quotes; empty text is null."""
+    end = lambda c: F.regexp_replace(F.col(f"`{c}`"), r"\s+$", "")
+    return rows.select(*[F.nullif(end(c), F.lit("")).alias(c) for c in rows.columns])
 
 
 def text_schema(columns) -> T.StructType:
@@ -57,7 +64,7 @@ def read_csv_text_stream(spark: SparkSession, folder: str, columns,
     reader = spark.readStream.options(**READ_OPTIONS).schema(text_schema(columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    return trimmed(reader.csv(folder))
 
 
 def write_csv_text(df: DataFrame, path: str, num_files: int | None = None) -> None:

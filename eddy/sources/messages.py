@@ -54,10 +54,28 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
         reader.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load())
 
 
-def write_topic(messages: DataFrame, servers: str, topic: str):
-    """Publish ``key``/``value`` rows to a Kafka topic (batch write)."""
-    (messages.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+def publish(messages: DataFrame, topic: str, servers: str | None = None, table: str | None = None) -> None:
+    """Publish ``key``/``value`` rows to a topic.
+
+    They go to Kafka when ``servers`` are given, and otherwise to the folder ``table``,
+    which keeps the topic as a Parquet table with the topic's name in each row.
+    """
+    rows = messages.select("key", "value")
+    if servers:
+        rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    else:
+        rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(table)
+
+
+def split_fast_clocks(rows: DataFrame, time: str, tolerance: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
+    """Rows with a believable event time, and those set aside for a clock that runs ahead.
+
+    A row is set aside if its event time is more than ``tolerance`` after the broker
+    received it.  One such row would move a stream's watermark past all others.  ``rows``
+    must carry ``msg_ts``; a row without an event time counts as believable.
+    """
+    ahead = F.coalesce(F.col(time) > F.col("msg_ts") + F.expr(f"INTERVAL {tolerance}"), F.lit(False))
+    return rows.where(~ahead), rows.where(ahead)
 
 
 # --------------------------------------------------------------------------- decoding
@@ -81,14 +99,15 @@ def _record_type(schema) -> str:
 
 
 def _records(text: Column, schema) -> Column:
-    """The message parsed as a JSON array of records, wrapped in brackets.
+    """The message and an empty object, parsed as a JSON array of records.
 
-    Wrapping makes the parser reject trailing content (``{..} xx`` or two objects in
-    a row); the array then holds exactly one element when the text was one JSON
-    value, and that element is null unless the value was an object.
+    The array makes the parser reject trailing content (``{..} xx``, ``{..}]`` or two
+    objects in a row); it then holds exactly two elements when the text was one JSON
+    value, and the first is null unless the value was an object.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_record_type(schema)}>",
-                       {"timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC"})
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{_record_type(schema)}>",
+                       {"timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC",
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _string_field(v: Column) -> Column:
@@ -99,13 +118,13 @@ def decode_fields(messages: DataFrame, schema, keep=("topic_partition", "msg_off
     """Decode ``msg_value`` into the fields of ``schema`` (int, string or timestamp).
 
     The text is parsed once into a column; ``explode_outer`` then yields exactly one
-    record per message (a null record unless the array holds a single element).
+    record per message (a null record unless the text was a single value).
     The generator also keeps later filters on decoded fields (for example "time is
     not null") from being pushed below the parse, where they would parse every
     message a second time.
     """
     parsed = messages.select(*keep, _records(_value_text(F.col("msg_value")), schema).alias("_recs"))
-    one = F.when(F.size("_recs") == 1, F.col("_recs"))
+    one = F.when(F.size("_recs") == 2, F.slice("_recs", 1, 1))
     record = parsed.select(*keep, F.explode_outer(one).alias("_r"))
     fields = [(_string_field(F.col(f"_r.{f.name}")) if isinstance(f.dataType, T.StringType)
                else F.col(f"_r.{f.name}")).alias(f.name) for f in schema.fields]

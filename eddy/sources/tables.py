@@ -9,32 +9,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every task slot when the scan yields fewer splits than slots.
-
-    Parquet splits no finer than a row group, so a table stored in a few large row
-    groups is scanned by a few tasks.  For CPU-heavy parsing (JSON messages, HTML,
-    long texts) a round-robin repartition to the cluster's parallelism then pays
-    for itself.  A large table already scans in many splits and is left as it is,
-    so no extra shuffle happens at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD API (Spark Connect) plan as they are
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, columns=None,
-               spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` (optionally only ``columns``).
 
     Column pruning and filter push-down are left to Catalyst: callers select only
-    what they use and the Parquet scan reads just those columns.  ``spread_rows``
-    applies ``spread`` for CPU-heavy jobs.
+    what they use and the Parquet scan reads just those columns.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    if columns:
-        df = df.select(*columns)
-    return spread(df) if spread_rows else df
+    return df.select(*columns) if columns else df

@@ -82,14 +82,30 @@ def click_sessions_append(messages: DataFrame, sink: str, checkpoint: str,
     """Emit each session window once, when the watermark passes its end (append mode).
 
     Rows arriving after their window closed are dropped; state for closed windows
-    is evicted, so memory stays bounded on an endless stream.
+    is evicted, so memory stays bounded on an endless stream.  Clicks whose clock runs
+    ahead are left to ``fast_clock_clicks``: they would close all other windows.
     """
-    sessions = cs.click_sessions(msg.decode_clicks(messages), watermark=watermark)
+    clicks, _ = msg.split_fast_clocks(msg.decode_clicks(messages, keep=("msg_ts",)), "client_timestamp")
+    sessions = cs.click_sessions(clicks, watermark=watermark)
     writer = (sessions.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def fast_clock_clicks(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Store the clicks that the windowed streams set aside because their clock runs ahead."""
+    _, ahead = msg.split_fast_clocks(msg.decode_clicks(messages, keep=("topic_partition", "msg_offset", "msg_ts")), "client_timestamp")
+    writer = ahead.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def fast_clock_movements(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Store the movements that the stream join sets aside because their clock runs ahead."""
+    _, ahead = msg.split_fast_clocks(msg.decode_movements(messages, keep=("topic_partition", "msg_offset", "msg_ts")), "user_timestamp")
+    writer = ahead.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
 def clicks_after_movements_stream(movement_messages: DataFrame, click_messages: DataFrame,
                                   sink: str, checkpoint: str, within: str = "1 hour",
                                   movement_watermark: str = "2 hours",
@@ -99,11 +115,13 @@ def clicks_after_movements_stream(movement_messages: DataFrame, click_messages:
 
     With both watermarks and the range condition on event time, Spark drops a click
     from state once the watermark passes it and a movement once it passes the
-    movement time plus ``within``.
+    movement time plus ``within``.  Rows whose clock runs ahead are left out, as in
+    ``click_sessions_append``.
     """
-    moves = msg.decode_movements(movement_messages).withWatermark("user_timestamp",
-                                                                  movement_watermark)
-    clicks = msg.decode_clicks(click_messages).withWatermark("client_timestamp", click_watermark)
+    moves, _ = msg.split_fast_clocks(msg.decode_movements(movement_messages, keep=("msg_ts",)), "user_timestamp")
+    clicks, _ = msg.split_fast_clocks(msg.decode_clicks(click_messages, keep=("msg_ts",)), "client_timestamp")
+    moves = moves.withWatermark("user_timestamp", movement_watermark)
+    clicks = clicks.withWatermark("client_timestamp", click_watermark)
     pairs = clicks_after_movements(moves, clicks, within)
     writer = (pairs.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
@@ -124,20 +142,18 @@ def reading_summary_monitor(readings: DataFrame, sink: str, checkpoint: str,
 
 def median_estimate_monitor(readings: DataFrame, sink: str, checkpoint: str, rate: float = 1.0,
                             available_now: bool = False) -> StreamingQuery:
-    """Carry the per-key median estimate across micro-batches in checkpointed state.
+    """Carry the per-key median estimate across micro-batches.
 
-    Within a micro-batch each key's rows are applied in ``seq`` order, so the result
-    equals the batch fold when batches arrive in ``seq`` order.
+    Each micro-batch is sorted by key and ``seq`` and goes on from the state that the batch
+    before stored, so the result equals the batch fold when batches arrive in ``seq`` order.
+    A batch writes the whole state under its own id; repeating it gives the same result.
     """
-    def update(key, pdfs, state):
-        return md.median_estimate_state_update(key, pdfs, state, rate)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id - 1}") if batch_id else None
+        _append_updates(sink)(md.median_estimate(batch, rate, start=before), batch_id)
 
-    estimates = (readings.select("stream_key", "seq", "value").groupBy("stream_key")
-                 .applyInPandasWithState(update, md.MEDIAN_OUTPUT_SCHEMA, md.MEDIAN_STATE_SCHEMA,
-                                         "update", "NoTimeout"))
-    writer = (estimates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(sink)))
+    writer = (readings.select("stream_key", "seq", "value").writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _trigger(writer, available_now).start()
 
 

@@ -96,9 +96,10 @@ def test_late_rows_complete_vs_append(spark):
     batches = [dt.datetime(2024, 1, 1, 10, 1, tzinfo=utc), dt.datetime(2024, 1, 1, 11, 0, tzinfo=utc),
                dt.datetime(2024, 1, 1, 11, 1, tzinfo=utc), dt.datetime(2024, 1, 1, 10, 2, tzinfo=utc),
                dt.datetime(2024, 1, 1, 13, 0, tzinfo=utc)]
-    for ts in batches:
+    # the first click comes from a device whose clock runs 400 days ahead
+    for ts, received in [(batches[0] + dt.timedelta(days=400), batches[0]), *((ts, ts) for ts in batches)]:
         clicks = spark.createDataFrame([(1, "mobile", "asia", "steps", ts)], schema)
-        msg.encode_clicks(clicks).select(F.col("value").alias("msg_value"),
+        msg.encode_clicks(clicks).select(F.col("value").alias("msg_value"), F.lit(received).alias("msg_ts"),
                                          F.lit(0).alias("topic_partition"),
                                          F.lit(0).cast("bigint").alias("msg_offset")) \
             .coalesce(1).write.mode("append").parquet(folder)
@@ -113,3 +114,34 @@ def test_late_rows_complete_vs_append(spark):
     complete = {r.window_start.astimezone(utc): r.event_count for r in spark.read.parquet(out_c).collect()}
     append = {r.window_start.astimezone(utc): r.event_count for r in spark.read.parquet(out_a).collect()}
     assert complete[start] == 2 and append[start] == 1
+    jobs.fast_clock_clicks(stream(), out_a + "-ahead", os.path.join(_scratch(), "k3"), available_now=True).awaitTermination()
+    assert spark.read.parquet(out_a + "-ahead").count() == 1
+
+
+def test_trailing_space_inside_quotes_is_removed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('city,room\n"Paris, TX ",  b\n" ",x\n')
+    rows = [tuple(r) for r in csv_files.read_csv_text(spark, str(tmp_path)).collect()]
+    assert rows == [("Paris, TX", "  b"), (None, "x")]
+
+
+def test_median_monitor_follows_seq_with_small_batches(spark, tmp_path):
+    import random
+
+    from eddy.operators.median import median_estimate
+    from eddy.streaming import jobs
+    rng = random.Random(1)
+    rows = [(i, f"k{i % 2}", rng.gauss(50, 20) if i % 9 else None) for i in range(900)]
+    schema = "seq long, stream_key string, value double"
+    source, sink, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        for part in (rows[:500], rows[500:700], [r for r in rows[700:] if r[1] == "k0"]):
+            spark.createDataFrame(rng.sample(part, len(part)), schema).repartition(4).write.mode("append").parquet(source)
+            stream = spark.readStream.schema(schema).parquet(source)
+            jobs.median_estimate_monitor(stream, sink, ckpt, available_now=True).awaitTermination()
+        seen = [r for r in rows if r[0] < 700 or r[1] == "k0"]
+        want = median_estimate(spark.createDataFrame(seen, schema)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = jobs.latest_updates(spark, sink, ["stream_key"]).select("stream_key", "median_estimate", "n").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

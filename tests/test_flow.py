@@ -80,3 +80,12 @@ def test_flow_time_sql_matches_dataframe(spark):
     via_sql = {(r.project, r.flow_item): r.avg_flow_time_days for r in fl.flow_time_sql(df).collect()}
     via_df = {(r.project, r.flow_item): r.flow_time_days for r in fl.flow_time(df).collect()}
     assert via_sql == via_df == {("P", 1): 2.0}
+
+
+def test_report_stores_every_table_and_every_year(spark, tmp_path):
+    from eddy.plans import flow
+    from tests.support import data_dir
+    years = flow.flow_metrics_report(spark, data_dir("sf0.01"), output_dir=str(tmp_path)).collect()
+    created = spark.read.parquet(f"{data_dir('sf0.01')}/flow_items.parquet").selectExpr("year(created_at) y").distinct().count()
+    assert len(years) == created and years == sorted(years, key=lambda r: r.year_created, reverse=True)
+    assert len(list(tmp_path.iterdir())) == 8

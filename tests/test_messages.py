@@ -78,3 +78,28 @@ def test_encode_round_trip(spark):
 def test_send_time_key_is_big_endian_millis(spark):
     df = spark.range(1).select(msg.send_time_key(F.timestamp_millis(F.lit(1_700_000_000_123))).alias("k"))
     assert bytes(df.first().k) == (1_700_000_000_123).to_bytes(8, "big", signed=True)
+
+
+def test_text_that_is_not_one_json_object_gives_nulls(spark):
+    # broken messages made up for the test
+    texts = ['{"user_id":1,"device":"a"}]', "{'user_id':1,'device':'a'}", '{"user_id":1,"device":NaN}', '{"user_id":1}{}', "[]"]
+    rows = [(bytearray(t, "utf-8"), 0, i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "msg_value binary, topic_partition int, msg_offset long")
+    assert [r.user_id for r in msg.decode_clicks(df).collect()] == [None] * len(texts)
+
+
+def test_published_messages_are_read_back(spark):
+    from eddy.plans import clicks
+    from tests.support import data_dir
+    base = data_dir("sf0.001")
+    for job, source in ((clicks.encode_click_messages, "click_messages"), (clicks.encode_movement_messages, "movement_messages")):
+        out = job(spark, base)
+        assert out.count() == spark.read.parquet(f"{base}/{source}.parquet").count()
+        assert out.inputFiles()
+
+
+def test_fast_clocks_are_set_aside(spark):
+    df = spark.sql("""SELECT * FROM VALUES (1, TIMESTAMP'2026-01-01 00:00:00'), (2, TIMESTAMP'2027-01-01 00:00:00'), (3, NULL)
+                      AS t(id, client_timestamp)""").selectExpr("*", "TIMESTAMP'2026-01-01 00:05:00' AS msg_ts")
+    good, ahead = msg.split_fast_clocks(df, "client_timestamp")
+    assert ({r.id for r in good.collect()}, {r.id for r in ahead.collect()}) == ({1, 3}, {2})

@@ -31,3 +31,20 @@ def test_flow_scan_reads_only_needed_columns(spark):
 def test_no_python_in_session_summary(spark):
     plan = _plan(clicks.click_sessions(spark, data_dir("sf0.01")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_interval_join_is_the_same_for_any_number_of_splits(spark):
+    from eddy.operators.interval_join import clicks_after_movements
+    from eddy.plans import clicks
+    from tests.support import data_dir, normalized
+    base = data_dir("sf0.001")
+    pairs = [normalized(map(tuple, clicks_after_movements(clicks.movements(spark, base), clicks.clicks(spark, base), splits=n).collect()))
+             for n in (1, 8)]
+    assert pairs[0] == pairs[1] and pairs[0]
+
+
+def test_sample_needs_no_sort(spark):
+    from eddy.plans import readings
+    from tests.support import data_dir
+    plan = readings.reservoir_sample(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -85,3 +85,9 @@ def test_read_page_files(spark, tmp_path):
     pages = read_page_files(spark, str(tmp_path))
     texts = sorted(r.text for r in ng.page_text(pages).collect())
     assert texts == ["one two", "three"]
+
+
+def test_badly_nested_paragraphs_keep_their_text():
+    assert paragraph_text("<b><p>x</b>y</p>") == paragraph_text("<span><p>x</span>y</p>") == "xy"
+    assert paragraph_text("<p>a<textarea>t</textarea><noscript>n</noscript></p>") == "atn"
+    assert paragraph_text("<p>a<button><p>b</p></button>c</p>") == "abc b"
