@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.session import materialize
+from eddy.session import Workspace, materialize
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -16,26 +16,25 @@ def connected_groups(links: DataFrame) -> DataFrame:
     for the next turn, at most half of them, so the number of turns grows with the
     logarithm of the number of nodes.
     """
-    spark = links.sparkSession
-    links = materialize(links.select("a", "b").where("a <> b").distinct(), spark, "group-links")
-    labels = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().withColumn("group_id", F.col("doc_id"))
-    while not links.isEmpty():
-        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = _pointer_ends(materialize(
-            ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("parent")), spark, "group-parents"))
-        above = lambda name: parents.select(F.col("a").alias(name), F.col("parent").alias(f"{name}_parent"))
-        labels = materialize(labels.join(above("group_id"), "group_id", "left").select(
-            "doc_id", F.coalesce("group_id_parent", "group_id").alias("group_id")), spark, "group-labels")
-        links = materialize(links.join(above("a"), "a").join(above("b"), "b").select(
-            F.col("a_parent").alias("a"), F.col("b_parent").alias("b")).where("a <> b").distinct(), spark, "group-links")
-    return labels
-
-
-def _pointer_ends(parents: DataFrame) -> DataFrame:
+    with Workspace(links.sparkSession, "groups") as work:
+        links = work.store(links.select("a", "b").where("a <> b").distinct(), "links")
+        labels = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().withColumn("group_id", F.col("doc_id"))
+        while not links.isEmpty():
+            ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            parents = _pointer_ends(work.store(ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("parent")), "parents"), work)
+            above = lambda name, parents=parents: parents.select(F.col("a").alias(name), F.col("parent").alias(f"{name}_parent"))
+            labels = work.store(labels.join(above("group_id"), "group_id", "left").select(
+                "doc_id", F.coalesce("group_id_parent", "group_id").alias("group_id")), "labels")
+            links = work.store(links.join(above("a"), "a").join(above("b"), "b").select(
+                F.col("a_parent").alias("a"), F.col("b_parent").alias("b")).where("a <> b").distinct(), "links")
+        return materialize(labels, links.sparkSession, "groups")
+
+
+def _pointer_ends(parents: DataFrame, work: Workspace) -> DataFrame:
     """Replace each parent by its own parent until none has another one."""
     while True:
         up = parents.select(F.col("a").alias("parent"), F.col("parent").alias("next"))
-        jumped = materialize(parents.join(up, "parent").select("a", "parent", "next"), parents.sparkSession, "group-parents")
+        jumped = work.store(parents.join(up, "parent").select("a", "parent", "next"), "parents")
         parents = jumped.select("a", F.col("next").alias("parent"))
         if jumped.where("parent <> next").isEmpty():
             return parents

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.session import fresh_path
+from eddy.session import Workspace, materialize
 
 #: Runs of one level that are merged into a run of the next level.
 FANOUT = 4
@@ -63,13 +63,20 @@ class LineRuns:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
         self.additions: list[DataFrame] = []
+        self.names: list[str] = []
 
     def _store(self, rows: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
         (rows.repartition(self.buckets, *KEY).write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
          .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        self.names.append(name)
         return self.spark.table(name)
 
+    def forget(self) -> None:
+        """Take the runs' names out of the session's catalog; the files stay."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def runs(self) -> list[DataFrame]:
         return [run for level in self.levels for run in level]
 
@@ -112,18 +119,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     """
     spark = docs.sparkSession
     docs = docs.drop("lines_before", "lines_dropped", "_doc", "_drop", "_kept")
-    folder = fresh_path(spark, "line-runs")
-    numbered = line_rows(docs.where(F.col(id_col).isNotNull()), min_chars, id_col, text_col).withColumn(
-        "batch", F.pmod(F.xxhash64("doc"), F.lit(batches)))
-    numbered.write.partitionBy("batch").parquet(f"{folder}/lines")
-    lines = spark.read.schema(numbered.schema).parquet(f"{folder}/lines")
-    runs = LineRuns(spark, folder)
-    for n in range(batches):
-        runs.add(lines.where(F.col("batch") == n).select(*KEY, "doc").distinct())
-    repeated = runs.totals().where(F.col("docs") >= min_docs).select(*KEY, "last_doc")
-    drops = (lines.join(repeated, KEY).where(F.col("doc") < F.col("last_doc"))
-             .groupBy("doc").agg(F.collect_set(F.struct(*KEY)).alias("_drop"))
-             .select(F.col("doc").alias("_doc"), "_drop"))
+    with Workspace(spark, "line-runs") as work:
+        numbered = line_rows(docs.where(F.col(id_col).isNotNull()), min_chars, id_col, text_col).withColumn(
+            "batch", F.pmod(F.xxhash64("doc"), F.lit(batches)))
+        numbered.write.partitionBy("batch").parquet(f"{work.folder}/lines")
+        lines = spark.read.schema(numbered.schema).parquet(f"{work.folder}/lines")
+        runs = LineRuns(spark, work.folder)
+        for n in range(batches):
+            runs.add(lines.where(F.col("batch") == n).select(*KEY, "doc").distinct())
+        repeated = runs.totals().where(F.col("docs") >= min_docs).select(*KEY, "last_doc")
+        drops = materialize(lines.join(repeated, KEY).where(F.col("doc") < F.col("last_doc"))
+                            .groupBy("doc").agg(F.collect_set(F.struct(*KEY)).alias("_drop"))
+                            .select(F.col("doc").alias("_doc"), "_drop"), spark, "repeated-lines")
+        runs.forget()
     all_lines = text_lines(F.col(text_col))
     kept = F.when(F.col("_drop").isNull(), all_lines).otherwise(F.filter(
         all_lines, lambda x: ~F.coalesce(F.array_contains(F.col("_drop"), hashed_key(x, min_chars)), F.lit(False))))
