@@ -219,19 +219,20 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
     """
     table = _character_map()
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    source = docs.select(F.col(id_col), *keep, F.col(text_col).alias("_text"))
-    schema = source.drop("_text").schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    columns = [id_col, *keep]
+    source = docs.select(*columns, *([] if text_col in columns else [text_col]))  # the text is sent once
+    text_at = source.columns.index(text_col)
+    schema = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
     def predict(frames: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in frames:
-            rows = [classify(text.as_py(), shared.value, table) for text in batch.column(batch.num_columns - 1)]
+            rows = [classify(text.as_py(), shared.value, table) for text in batch.column(text_at)]
             langs, scores, rejected = zip(*rows, strict=True) if rows else ((), (), ())
-            names = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
-                [*names, "lang_pred", "score", "rejected"])
+                [*batch.columns[:len(columns)], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
+                [*columns, "lang_pred", "score", "rejected"])
 
     return source.mapInArrow(predict, schema)
 
