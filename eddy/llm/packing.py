@@ -22,11 +22,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.shingles import text_blocks
 from eddy.llm.tokens import WordCachedTokenizer
 
 #: Tokens whose remainders are packed together.
@@ -117,11 +118,12 @@ class _Sequences:
             self.put(doc, start, length, self.open_id, self.filled)
             start, self.filled = start + length, self.filled + length
 
-    def frames(self, size: int = 5_000) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
+    def batches(self, size: int = 5_000) -> Iterator[pa.RecordBatch]:
+        names, kinds = zip(*(c.split() for c in PIECE_SCHEMA.split(", ")), strict=True)
+        kinds = [pa.binary() if kind == "binary" else pa.int64() for kind in kinds]
         for i in range(0, len(self.rows), size):
-            part = pd.DataFrame(self.rows[i:i + size], columns=names)
-            yield part.astype({"doc_id": "Int64"})
+            columns = zip(*self.rows[i:i + size], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
         self.rows = []
 
 
@@ -138,7 +140,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, window: int =
     """
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordCachedTokenizer(path)
         out = _Sequences(TaskContext.get().partitionId(), window)
         end = np.array([END_ID], "<u4").tobytes()
@@ -163,21 +165,20 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, window: int =
                 out.append(*rest[i])
             block.clear()
 
-        for frame in frames:
-            for i in range(0, len(frame), 500):
-                part = frame.iloc[i:i + 500]
-                coded = tokenizer.encode(["" if x is None else x for x in part["text"]])
-                for doc_id, ids in zip(part["doc_id"], coded, strict=True):
-                    block.append((None if pd.isna(doc_id) else int(doc_id), ids + end))
+        for batch in batches:
+            for begin, texts in text_blocks(batch):
+                coded = tokenizer.encode([text or "" for text in texts])
+                for doc_id, ids in zip(batch.column("doc_id").slice(begin, len(texts)).to_pylist(), coded, strict=True):
+                    block.append((doc_id, ids + end))
                     tokens += len(ids) // 4 + 1
                 if tokens >= BLOCK_TOKENS:
                     flush()
                     tokens = 0
-                    yield from out.frames()
+                    yield from out.batches()
         flush()
-        yield from out.frames()
+        yield from out.batches()
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(pack, PIECE_SCHEMA)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pack, PIECE_SCHEMA)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
