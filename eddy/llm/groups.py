@@ -14,20 +14,22 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Each turn points every node at its smallest neighbour, follows the pointers to their
     ends and contracts the links.  Only nodes smaller than all their neighbours are left
     for the next turn, at most half of them, so the number of turns grows with the
-    logarithm of the number of nodes.
+    logarithm of the number of nodes.  The links are read several times, so store them first.
     """
     with Workspace(links.sparkSession, "groups") as work:
-        links = work.store(links.select("a", "b").where("a <> b").distinct(), "links")
-        labels = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().withColumn("group_id", F.col("doc_id"))
-        while not links.isEmpty():
+        links, labels = links.select("a", "b").where("a <> b"), None
+        while labels is None or not links.isEmpty():
             ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
             parents = _pointer_ends(work.store(ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("parent")), "parents"), work)
             above = lambda name, parents=parents: parents.select(F.col("a").alias(name), F.col("parent").alias(f"{name}_parent"))
-            labels = work.store(labels.join(above("group_id"), "group_id", "left").select(
-                "doc_id", F.coalesce("group_id_parent", "group_id").alias("group_id")), "labels")
+            if labels is None:
+                labels = parents.select(F.col("a").alias("doc_id"), F.col("parent").alias("group_id"))
+            else:
+                labels = work.store(labels.join(above("group_id"), "group_id", "left").select(
+                    "doc_id", F.coalesce("group_id_parent", "group_id").alias("group_id")), "labels")
             links = work.store(links.join(above("a"), "a").join(above("b"), "b").select(
-                F.col("a_parent").alias("a"), F.col("b_parent").alias("b")).where("a <> b").distinct(), "links")
-        return materialize(labels, links.sparkSession, "groups")
+                F.col("a_parent").alias("a"), F.col("b_parent").alias("b")).where("a <> b"), "links")
+        return materialize(labels, work.spark, "groups")
 
 
 def _pointer_ends(parents: DataFrame, work: Workspace) -> DataFrame:
