@@ -1,33 +1,39 @@
 """A byte-level language model by context-tree weighting.
 
 Every byte is coded as eight binary decisions.  For each decision there is a context tree
-over the two bytes before: its root knows no context, the next level the last byte, the
-leaves the last two.  Each node has a Krichevsky-Trofimov estimate, and the tree weights
-all depths by how well they code the training bytes.
-
-The counts behind all estimates are those of byte triples, so training gathers at most
-2^24 numbers at any size, and the trained model is one table of log probabilities.
+over the bytes before: its root knows no context, each level one byte more.  Each node has
+a Krichevsky-Trofimov estimate, and the tree weights all depths by how well they code the
+training bytes.
+
+A gram is a byte with its whole context, as one 64-bit code: the nearest byte first, the
+byte itself last.  So the grams of a subtree are neighbours in sorted order.  Subtrees are
+weighted apart from each other; only the levels above them, which have at most 2^24 nodes
+at any size, are brought together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from eddy.llm.shingles import text_blocks
 
-#: Never part of UTF-8: stands before a text (twice) and after it.
+#: Never part of UTF-8: stands before a text and after it.
 EDGE = 0xFF
+#: Context bytes of the levels that are brought together.
+TOP = 2
+#: Context bytes that fit into a code.
+DEEPEST = 7
 
 _SYMBOLS = np.arange(256)
 #: For each of the eight decisions: its node among 255, and its outcome, by byte value.
-NODES = np.array([(1 << k) - 1 + (_SYMBOLS >> (8 - k)) for k in range(8)])
+NODES = np.array([(1 << k) - 1 + (_SYMBOLS >> (8 - k)) for k in range(8)], np.uint64)
 BITS = np.array([_SYMBOLS >> (7 - k) & 1 for k in range(8)])
+_BYTE, _LOW = np.uint64(8), np.uint64(255)
+
+
+def depth_for(size: int) -> int:
+    """Context bytes for a corpus of so many bytes: one more each time it is 32 times as large."""
+    return min(DEEPEST, max(TOP + 1, int(np.log(size + 1) / np.log(32))))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -42,102 +48,96 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 decisions from byte counts in the last axis."""
-    levels = [counts.reshape(*counts.shape[:-1], 1 << k, 2, 1 << (7 - k)).sum(-1) for k in range(8)]
-    both = np.concatenate(levels, axis=-2)
-    return both[..., 0], both[..., 1]
-
-
 @dataclass
-class ByteModel:
-    """Log10 probability of each byte after each known context.
+class Level:
+    """The nodes of one depth, sorted by code: the context, then the decision's node.
 
-    ``row`` maps the last two bytes to a row of ``table``; contexts that training has not
-    seen share the row of their last byte.
+    ``below`` is the log probability that the next level gives to a node's training bits,
+    ``whole`` the weighted one.  ``one`` and ``rest`` serve for prediction: the probability
+    of a one from this depth and those above, and the weight left to deeper ones.
     """
 
-    row: np.ndarray
-    table: np.ndarray
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Log10 probability of each text and its end."""
-        coded, scored, starts = framed(texts)
-        context = (coded[:-2].astype(np.int32) << 8) | coded[1:-1]
-        logs = self.table[self.row[context], coded[2:]]
-        logs[~scored[2:]] = 0
-        return np.add.reduceat(logs.astype(float), starts) if len(texts) else np.zeros(0)
-
-
-def framed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one array with edges around them, which bytes count, where each text begins.
-
-    The beginnings are those in the array without its first two bytes.
-    """
-    parts = [(text or "").encode("utf-8", "replace") for text in texts]
-    coded = np.frombuffer(b"\xff\xff" + b"\xff\xff".join(parts) + b"\xff", np.uint8)
-    starts = np.cumsum([0] + [len(x) + 2 for x in parts[:-1]])
-    scored = np.ones(len(coded), bool)
-    scored[:2] = False
-    scored[starts[1:] + 1] = False  # the second edge before a text is no part of it
-    return coded, scored, starts
-
-
-def byte_triples(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of all byte triples in whole texts; the last byte counts as coded."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 24, np.uint32)
-        for batch in batches:
-            for _, texts in text_blocks(batch):
-                coded, scored, _ = framed(texts)
-                used = np.flatnonzero(np.bincount(coded, minlength=256))  # few of the 256 bytes, so the count is small
-                place = np.searchsorted(used, coded)
-                found = np.bincount(((place[:-2] * len(used) + place[1:-1]) * len(used) + place[2:])[scored[2:]])
-                seen = np.flatnonzero(found)
-                a, b, c = (used[x] for x in np.unravel_index(seen, (len(used),) * 3))
-                total[a << 16 | b << 8 | c] += found[seen].astype(np.uint32)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"code": seen, "times": total[seen].astype(np.int64)})
-
-    counts = docs.select("text").mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times")).toPandas()
-    return counts["code"].to_numpy(np.int64), counts["times"].to_numpy(np.float64)
-
-
-def fit(codes: np.ndarray, times: np.ndarray) -> ByteModel:
-    """Weight the context trees; without training bytes every decision is even."""
-    order = np.argsort(codes)
-    codes, times = codes[order], times[order]
-    contexts = np.unique(codes >> 8)
-    last = contexts & 255
-    by_last = np.zeros((256, 256))
-    np.add.at(by_last, (codes >> 8 & 255, codes & 255), times)
-    zeros, ones = decisions(by_last)
-    root_zeros, root_ones = zeros.sum(0), ones.sum(0)
-
-    def counts_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.zeros((len(some), 256))
-        begin, end = np.searchsorted(codes, [some[0] << 8, (some[-1] + 1) << 8])
-        np.add.at(counts, (np.searchsorted(some, codes[begin:end] >> 8), codes[begin:end] & 255), times[begin:end])
-        return decisions(counts)
-
-    parts = [contexts[i:i + 1024] for i in range(0, len(contexts), 1024)]
-    leaves = np.zeros((256, 255))
-    for some in parts:
-        np.add.at(leaves, some & 255, log_kt(*counts_of(some)))
-    half = np.log(0.5)
-    own = half + log_kt(zeros, ones)
-    whole = np.logaddexp(own, half + leaves)
-    stop = np.exp(own - whole)  # weight of the last byte alone against the last two
-    root_own = half + log_kt(root_zeros, root_ones)
-    root_stop = np.exp(root_own - np.logaddexp(root_own, half + whole.sum(0)))
-    estimate = lambda n0, n1: (n1 + 0.5) / (n0 + n1 + 1.0)
-    shallow, middle = estimate(root_zeros, root_ones), estimate(zeros, ones)
-
-    def byte_logs(leaf: np.ndarray, b: np.ndarray) -> np.ndarray:
-        one = root_stop * shallow + (1 - root_stop) * (stop[b] * middle[b] + (1 - stop[b]) * leaf)
-        return sum(np.log10(np.where(BITS[k], one[:, NODES[k]], 1 - one[:, NODES[k]])) for k in range(8)).astype(np.float32)
-
-    table = [byte_logs(np.full((256, 255), 0.5), _SYMBOLS)] + [byte_logs(estimate(*counts_of(some)), some & 255) for some in parts]
-    row = np.tile(_SYMBOLS, 256)
-    row[contexts] = 256 + np.arange(len(last))
-    return ByteModel(row.astype(np.int32), np.concatenate(table))
+    codes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    own: np.ndarray
+    whole: np.ndarray
+    one: np.ndarray | None = None
+    rest: np.ndarray | None = None
+
+
+def level(codes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> Level:
+    """Sum up the rows of each node and weight it against the next level, if there is one."""
+    codes, place = np.unique(codes, return_inverse=True)
+    zeros, ones = (np.bincount(place, x, len(codes)).astype(float) for x in (zeros, ones))
+    own = log_kt(zeros, ones)
+    if below is None:
+        return Level(codes, zeros, ones, own, own)
+    own = np.log(0.5) + own
+    return Level(codes, zeros, ones, own, np.logaddexp(own, np.log(0.5) + np.bincount(place, below, len(codes))))
+
+
+def parents(codes: np.ndarray) -> np.ndarray:
+    """The nodes without the farthest byte of their contexts."""
+    return codes >> np.uint64(16) << _BYTE | codes & _LOW
+
+
+def leaves(grams: np.ndarray, times: np.ndarray) -> Level:
+    """The deepest level, from the codes of grams and how often each occurs."""
+    symbols = (grams & _LOW).astype(np.int64)
+    bits = BITS[:, symbols]
+    return level((grams & ~_LOW | NODES[:, symbols]).ravel(), (times * (1 - bits)).ravel(), (times * bits).ravel(), None)
+
+
+def raised(deepest: Level, steps: int) -> list[Level]:
+    """The given level and so many above it, the highest first."""
+    found = [deepest]
+    for _ in range(steps):
+        x = found[0]
+        found.insert(0, level(parents(x.codes), x.zeros, x.ones, x.whole))
+    return found
+
+
+def predict(levels: list[Level], above: Level | None, last: bool) -> None:
+    """Set ``one`` and ``rest`` from the highest level down; ``last`` if the deepest is among them."""
+    for x in levels:
+        stop = np.ones(len(x.codes)) if last and x is levels[-1] else np.exp(x.own - x.whole)
+        one, rest = 0.0, 1.0
+        if above is not None:
+            place = np.searchsorted(above.codes, parents(x.codes))
+            one, rest = above.one[place], above.rest[place]
+        x.one = one + rest * stop * (x.ones + 0.5) / (x.zeros + x.ones + 1.0)
+        x.rest = rest * (1 - stop)
+        above = x
+
+
+def gram_logs(grams: np.ndarray, levels: list[Level], depth: int) -> np.ndarray:
+    """Log10 probability of each gram's byte after its context; ``levels`` are all, from the root."""
+    symbols, total = (grams & _LOW).astype(np.int64), np.zeros(len(grams))
+    for k in range(8):
+        one, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
+        for d in range(depth, -1, -1):  # the deepest node that training has seen; below it every bit is even
+            x = levels[d]
+            if not len(open_) or not len(x.codes):
+                continue
+            context = grams[open_] >> np.uint64(8 * (depth - d)) & ~_LOW if d else np.zeros(len(open_), np.uint64)
+            node = context | NODES[k][symbols[open_]]
+            place = np.minimum(np.searchsorted(x.codes, node), len(x.codes) - 1)
+            seen = x.codes[place] == node
+            one[open_[seen]] = x.one[place[seen]] + 0.5 * x.rest[place[seen]]
+            open_ = open_[~seen]
+        total += np.log10(np.where(BITS[k][symbols], one, 1 - one))
+    return total
+
+
+def text_grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all grams of the texts and their ends, and where each text begins among them."""
+    edge = bytes([EDGE])
+    coded = np.frombuffer(b"".join(edge * depth + x + edge for x in texts), np.uint8).astype(np.uint64)
+    lengths = np.array([len(x) + 1 for x in texts], np.int64)
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) + np.repeat(depth * np.arange(1, len(texts) + 1), lengths)
+    codes = coded[place]
+    for d in range(1, depth + 1):
+        codes |= coded[place - d] << np.uint64(8 * (depth + 1 - d))
+    return codes, starts

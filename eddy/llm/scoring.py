@@ -1,8 +1,11 @@
 """Score documents with the byte model and with smoothed word frequencies.
 
 The vocabulary grows with the corpus and is never broadcast.  Documents are read in blocks;
-each block numbers its different words, sends every word once to be counted, and gets the
-count back.  So what is shuffled are the different words of each block, not all tokens.
+each block sends every different word once to be counted, and gets the count back.  So what is shuffled are the different words of each block, not all tokens.
+
+The byte model's contexts are handled in the same way: a block sends each of its different
+grams once, with its count, and gets the gram's log probability back.  Grams meet those of
+the same subtree, so neither the driver nor a worker ever holds the whole context tree.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +25,11 @@ from eddy.session import materialize
 
 #: Different words after which a block ends.
 BLOCK_WORDS = 400_000
+#: Bytes of text after which a block ends.
+BLOCK_BYTES = 32_000_000
 
-ROW_SCHEMA = ("block long, doc_id long, held_out boolean, score double, words binary, "
-              "word binary, number int, times long")
+ROW_SCHEMA = ("block long, doc_id long, held_out boolean, text binary, "
+              "word binary, gram long, times long")
 RESULT_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                  "base_score double, score double")
 
@@ -36,11 +42,16 @@ class Numbering(dict):
         return number
 
 
-def numbered(docs: DataFrame, model: byte_model.ByteModel) -> DataFrame:
-    """A row for each document (with its words' numbers) and for each word of each block."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    types = {"block": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "score": pa.float64(), "words": pa.binary(),
-             "word": pa.binary(), "number": pa.int32(), "times": pa.int64()}
+def summed(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different grams of all parts, sorted, and their total times."""
+    found, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in parts)]), return_inverse=True)
+    return found, np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in parts)]), len(found))
+
+
+def numbered(docs: DataFrame, depth: int) -> DataFrame:
+    """A row for each document and for each word and each gram of each block."""
+    types = {"block": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "text": pa.binary(),
+             "word": pa.binary(), "gram": pa.int64(), "times": pa.int64()}
 
     def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([columns[name] if name in columns else pa.nulls(size, kind)
@@ -48,35 +59,81 @@ def numbered(docs: DataFrame, model: byte_model.ByteModel) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        words, times = Numbering(), np.zeros(0, np.int64)
+        words, times, grams, size = Numbering(), np.zeros(0, np.int64), summed(), 0
+
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def vocabulary() -> Iterator[pa.RecordBatch]:
             known = list(words)
             for i in range(0, len(known), 50_000):
                 part = known[i:i + 50_000]
-                yield rows(len(part), block=pa.array([block] * len(part)), word=pa.array(part, pa.binary()),
-                           number=pa.array(range(i, i + len(part)), pa.int32()), times=pa.array(times[i:i + len(part)]))
+                yield rows(len(part), block=pa.array([block] * len(part)), word=pa.array(part, pa.binary()), times=pa.array(times[i:i + len(part)]))
+            for i in range(0, len(grams[0]), 200_000):
+                part = grams[0][i:i + 200_000].view(np.int64)
+                yield rows(len(part), block=pa.array(np.full(len(part), block)), gram=pa.array(part),
+                           times=pa.array(grams[1][i:i + len(part)].astype(np.int64)))
 
         for batch in batches:
             for begin, texts in text_blocks(batch):
                 held_out = batch.column("held_out").slice(begin, len(texts))
-                found = [np.fromiter(map(words.__getitem__, (text or "").encode("utf-8", "replace").lower().split()), np.int32)
-                         for text in texts]
+                texts = [(text or "").encode("utf-8", "replace") for text in texts]
+                found = [np.fromiter(map(words.__getitem__, text.lower().split()), np.int32) for text in texts]
+                codes, starts = byte_model.text_grams(texts, depth)
+                apart = np.repeat(held_out.to_numpy(zero_copy_only=False), np.diff(np.append(starts, len(codes))))
+                only_scored = np.unique(codes[apart])
+                waiting += [np.unique(codes[~apart], return_counts=True), (only_scored, np.zeros(len(only_scored)))]
+                if sum(len(x) for x, _ in waiting) > len(grams[0]):
+                    grams, waiting = summed(grams, *waiting), []
+                size += len(codes)
                 learned = [x for x, apart in zip(found, held_out.to_pylist(), strict=True) if not apart]
                 new = np.bincount(np.concatenate([np.zeros(0, np.int32), *learned]), minlength=len(words))
                 new[:len(times)] += times
                 times = new
                 yield rows(len(texts), block=pa.array([block] * len(texts)), doc_id=batch.column("doc_id").slice(begin, len(texts)),
-                           held_out=held_out, score=pa.array(shared.value.score(texts)), words=pa.array([x.tobytes() for x in found]))
-                if len(words) >= BLOCK_WORDS:
+                           held_out=held_out, text=pa.array(texts, pa.binary()))
+                if len(words) >= BLOCK_WORDS or size >= BLOCK_BYTES:
+                    grams, waiting = summed(grams, *waiting), []
                     yield from vocabulary()
                     block += 1
-                    words, times = Numbering(), np.zeros(0, np.int64)
+                    words, times, grams, size = Numbering(), np.zeros(0, np.int64), summed(), 0
+        grams = summed(grams, *waiting)
         yield from vocabulary()
 
     return docs.mapInArrow(number, ROW_SCHEMA)
 
 
+def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
+    """``(block, gram, log)`` for ``grams(block, gram, times)``: log10 probability by the byte model."""
+    spark = grams.sparkSession
+    subtree = F.shiftrightunsigned("gram", 8 * (depth + 1 - byte_model.TOP))
+    counts = materialize(grams.groupBy("gram").agg(F.sum("times").alias("times")).withColumn("subtree", subtree), spark, "gram-counts")
+
+    def weighted(rows: pa.Table) -> list[byte_model.Level]:
+        times = rows.column("times").to_numpy()
+        codes = rows.column("gram").to_numpy().view(np.uint64)
+        return byte_model.raised(byte_model.leaves(codes[times > 0], times[times > 0]), depth - byte_model.TOP)
+
+    def top(rows: pa.Table) -> pa.Table:
+        x = weighted(rows)[0]
+        return pa.table({"code": x.codes.view(np.int64), "zeros": x.zeros, "ones": x.ones, "own": x.own, "whole": x.whole})
+
+    # at most 2^24 rows reach the driver
+    found = counts.groupBy("subtree").applyInArrow(top, "code long, zeros double, ones double, own double, whole double").toPandas().sort_values("code")
+    lowest = byte_model.Level(found["code"].to_numpy(np.int64).view(np.uint64), *(found[c].to_numpy(float) for c in ("zeros", "ones", "own", "whole")))
+    levels = byte_model.raised(lowest, byte_model.TOP)
+    byte_model.predict(levels, None, last=False)
+    shared = spark.sparkContext.broadcast(levels)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        deeper = weighted(rows)[1:]
+        byte_model.predict(deeper, shared.value[-1], last=True)
+        codes = rows.column("gram").to_numpy()
+        return pa.table({"gram": codes, "log": byte_model.gram_logs(codes.view(np.uint64), [*shared.value, *deeper], depth).astype(np.float32)})
+
+    logs = counts.groupBy("subtree").applyInArrow(answer, "gram long, log float")
+    return grams.select("block", "gram").join(logs, "gram")
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text; a tenth of the documents, by CRC-32 of the id, is not learned from.
 
@@ -89,29 +146,34 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 10 == 0, F.lit(True))
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    model = byte_model.fit(*byte_model.byte_triples(docs.where(~F.col("held_out"))))
-    rows = materialize(numbered(docs, model), spark, "numbered-documents")
-    words = rows.where(F.col("number").isNotNull())
-    texts = rows.where(F.col("number").isNull()).select("block", "doc_id", "held_out", "score", "words")
+    depth = byte_model.depth_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    rows = materialize(numbered(docs, depth), spark, "numbered-documents")
+    words = rows.where(F.col("word").isNotNull())
+    texts = rows.where(F.col("text").isNotNull()).select("block", "doc_id", "held_out", "text")
     counts = materialize(words.groupBy("word").agg(F.sum("times").alias("count")).where(F.col("count") > 0), spark, "word-counts")
     ends = texts.where(~F.col("held_out")).count()
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = tokens + ends, kinds + (ends > 0)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        numbers = known.column("number").to_numpy()
-        seen = np.zeros(max(numbers, default=-1) + 1, np.int64)
-        seen[numbers] = known.column("count").to_numpy()
+        grams = known.filter(pc.is_valid(known.column("gram"))).sort_by("gram")
+        codes, logs = grams.column("gram").to_numpy(), grams.column("log").to_numpy()
+        known = known.filter(pc.is_valid(known.column("word")))
+        seen = dict(zip(known.column("word").to_pylist(), known.column("count").to_pylist(), strict=True))
         out = []
         log = lambda c: np.log10((c + 0.1) / (total + 0.1 * (distinct + 1)))
-        for found in block.column("words").to_pylist():
-            own = np.frombuffer(found, np.int32)
-            own = np.where(own < len(seen), seen[np.minimum(own, max(0, len(seen) - 1))], 0) if len(seen) else np.zeros(len(own), np.int64)
-            out.append((len(own) + 1, int((own > 0).sum()) + (ends > 0), total, float(log(own).sum() + log(ends))))
-        tokens, known_tokens, all_tokens, base = (pa.array(x) for x in zip(*out, strict=True))
+        for text in block.column("text"):
+            text = text.as_py()
+            own = np.array([seen.get(word, 0) for word in text.lower().split()], np.int64)
+            own_grams = np.sort(byte_model.text_grams([text], depth)[0].view(np.int64))  # found faster in order
+            own_score = float(logs[np.searchsorted(codes, own_grams)].sum(dtype=float))
+            out.append((len(own) + 1, int((own > 0).sum()) + (ends > 0), total, float(log(own).sum() + log(ends)), own_score))
+        tokens, known_tokens, all_tokens, base, scores = (pa.array(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": tokens,
-                         "n_known": known_tokens, "train_tokens": all_tokens, "base_score": base, "score": block.column("score")})
+                         "n_known": known_tokens, "train_tokens": all_tokens, "base_score": base, "score": scores})
 
-    answers = words.select("block", "word", "number").join(counts, "word").select(F.col("block").alias("of_block"), "number", "count")
+    answers = words.select("block", "word").join(counts, "word").select(F.col("block").alias("of_block"), "word", "count")
+    logs = gram_scores(rows.where(F.col("gram").isNotNull()).select("block", "gram", "times"), depth)
+    answers = answers.unionByName(logs.select(F.col("block").alias("of_block"), "gram", "log"), allowMissingColumns=True)
     # a block without any known word still needs its group, which the cogroup keeps
     return texts.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(score, RESULT_SCHEMA)

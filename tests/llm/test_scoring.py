@@ -1,6 +1,7 @@
 """Scores against plain Python, and the byte model against a sequential context tree."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -53,43 +54,62 @@ def test_model_beats_order_zero_on_held_out_documents(spark):
     assert -sum(out[doc]["score"] for doc, _ in apart) / math.log10(2) < 0.75 * entropy
 
 
-def test_table_equals_a_sequential_context_tree():
+def trained(texts, depth):
+    """All levels of the tree over the texts, and their grams."""
+    grams, times = np.unique(byte_model.text_grams([x.encode() for x in texts], depth)[0], return_counts=True)
+    levels = byte_model.raised(byte_model.leaves(grams, times), depth)
+    byte_model.predict(levels, None, last=True)
+    return levels, {tuple(int(g) >> 8 * i & 255 for i in range(depth, -1, -1)): int(n) for g, n in zip(grams, times, strict=True)}
+
+
+def code(*parts):
+    return np.array([int.from_bytes(bytes(parts), "big")], np.uint64)
+
+
+def test_scores_equal_a_sequential_context_tree():
     """Codes one more byte after training with the textbook recursion over explicit nodes."""
-    texts = ["abab", "abcé", "", "ba"]
-    coded, scored, _ = byte_model.framed(texts)
-    triples = Counter((int(coded[i - 2]), int(coded[i - 1]), int(coded[i])) for i in range(2, len(coded)) if scored[i])
-    codes = np.array([a << 16 | b << 8 | c for a, b, c in triples])
-    model = byte_model.fit(codes, np.array(list(triples.values()), float))
+    depth = 3
+    levels, grams = trained(["abab", "abcé", "", "ba"], depth)
 
     def kt(n0, n1):
         return math.exp(math.lgamma(n0 + .5) + math.lgamma(n1 + .5) - math.log(math.pi) - math.lgamma(n0 + n1 + 1))
 
     def weighted(counts, context=()):
-        """Probability of all decisions below a context, ``counts`` by full context."""
-        here = [n for full, n in counts.items() if full[2 - len(context):] == context] if context else list(counts.values())
-        own = kt(sum(n[0] for n in here), sum(n[1] for n in here))
-        if len(context) == 2:
+        """Probability of all decisions below a context, nearest byte first; ``counts`` by full context."""
+        here = {full: n for full, n in counts.items() if full[:len(context)] == context}
+        own = kt(sum(n[0] for n in here.values()), sum(n[1] for n in here.values()))
+        if len(context) == depth:
             return own
-        below = {full[1 - len(context)] for full in counts if not context or full[2 - len(context):] == context}
-        return 0.5 * own + 0.5 * math.prod(weighted(counts, (b, *context)) for b in below)
+        return 0.5 * own + 0.5 * math.prod(weighted(here, (*context, b)) for b in {full[len(context)] for full in here})
 
-    for context in [(97, 98), (98, 97), (255, 255), (120, 97), (120, 121)]:
+    for context in [(98, 97, 255), (97, 98, 97), (255, 255, 255), (97, 120, 98), (121, 120, 97), (98, 97, 98)]:
         for byte in (97, 98, 255):
             log = 0.0
             for k in range(8):
                 counts = defaultdict(lambda: [0, 0])
-                for (a, b, c), n in triples.items():
+                for (*full, c), n in grams.items():
                     if c >> (8 - k) == byte >> (8 - k):
-                        counts[a, b][c >> (7 - k) & 1] += n
+                        counts[tuple(full)][c >> (7 - k) & 1] += n
                 before = weighted(counts)
                 counts[context][byte >> (7 - k) & 1] += 1
                 log += math.log10(weighted(counts) / before)
-            assert math.isclose(log, model.table[model.row[context[0] << 8 | context[1]], byte], abs_tol=1e-4)
+            assert math.isclose(log, byte_model.gram_logs(code(*context, byte), levels, depth)[0], abs_tol=1e-4)
 
 
 def test_probabilities_of_each_context_sum_to_one():
-    model = byte_model.fit(np.array([0x616263, 0x616264, 0x626364]), np.array([5.0, 1.0, 2.0]))
-    assert np.allclose((10.0 ** model.table.astype(float)).sum(1), 1, atol=1e-4)
+    levels, _ = trained(["abcabd", "bcd"], 4)
+    for context in [(99, 98, 97, 255), (98, 97, 120, 120), (120, 120, 120, 120)]:
+        logs = byte_model.gram_logs(np.concatenate([code(*context, x) for x in range(256)]), levels, 4)
+        assert math.isclose((10 ** logs).sum(), 1, abs_tol=1e-4)
+
+
+def test_score_learns_from_more_than_two_bytes(spark):
+    """Made-up words whose last letter depends on the first, three bytes before."""
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choice(["axxb", "cxxd", "exxf", "gxxh"]) for _ in range(200))) for i in range(100)]
+    out = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    # two bits for each word's choice; with two bytes of context, the last letter takes two more
+    assert all(-r["score"] / math.log10(2) < 2.4 * 200 for r in out) and out
 
 
 def test_empty_table(spark):
