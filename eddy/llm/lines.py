@@ -20,6 +20,8 @@ from eddy.session import Workspace, materialize
 
 #: Runs of one level that are merged into a run of the next level.
 FANOUT = 4
+#: Documents for which one more batch is added.
+BATCH_DOCS = 10_000_000
 #: ASCII white space, stripped from both ends of a line.
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -107,7 +109,7 @@ class LineRuns:
         return rows.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 3,
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int | None = None,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove lines found in at least ``min_docs`` documents, except from the largest id.
 
@@ -115,9 +117,11 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     ``lines_dropped`` (long).  A null or empty text is one empty line and becomes an
     empty text.  Rows that repeat an id count as one document; a row without an id keeps
     its lines and does not count.  An empty table gives an empty result.  Columns of
-    ``docs`` named like the added ones are replaced.
+    ``docs`` named like the added ones are replaced.  The number of batches grows with that
+    of the documents if it is not given, and is large enough for runs to be merged.
     """
     spark = docs.sparkSession
+    batches = batches or FANOUT + 1 + docs.count() // BATCH_DOCS
     docs = docs.drop("lines_before", "lines_dropped", "_doc", "_drop", "_kept")
     with Workspace(spark, "line-runs") as work:
         numbered = line_rows(docs.where(F.col(id_col).isNotNull()), min_chars, id_col, text_col).withColumn(

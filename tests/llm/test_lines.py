@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+from eddy.llm import lines
 from eddy.llm.lines import LineRuns, drop_repeated_lines, line_rows
 
 BLANKS = " \t\n\x0b\f\r"
@@ -44,6 +45,21 @@ def test_matches_plain_version_for_any_number_of_batches(spark):
         assert result(drop_repeated_lines(docs, batches=batches)) == expected(ROWS)
 
 
+def test_runs_are_merged_by_default(spark, monkeypatch):
+    levels, forget = [], LineRuns.forget
+
+    def watched(runs):
+        levels.append([len(level) for level in runs.levels])
+        forget(runs)
+
+    monkeypatch.setattr(LineRuns, "forget", watched)
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    assert result(drop_repeated_lines(docs)) == expected(ROWS)
+    monkeypatch.setattr(lines, "BATCH_DOCS", 4)
+    assert result(drop_repeated_lines(docs)) == expected(ROWS)
+    assert levels == [[1, 1], [0, 2]]
+
+
 def test_repeated_rows_count_once(spark):
     rows = [(1, LONG), (1, LONG), (2, LONG), (3, "other")]
     assert result(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
