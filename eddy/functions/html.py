@@ -9,7 +9,9 @@ every ``p`` element and its text content:
   element that contains it, and by the end of the body; a ``p`` in a button or a table
   cell leaves the one around it open;
 * a stray ``</p>`` with no open ``p`` creates an empty paragraph;
-* text in scripts, styles, templates and comments never counts;
+* text in scripts, styles and comments never counts, and a template's content is not part
+  of the page;
+* the content of ``textarea``, ``title``, ``iframe`` and the like is text without tags;
 * character references (``&amp;``, ``&#39;``, named or numeric) are decoded.
 
 Paragraphs are joined with one space and every ASCII white-space character becomes
@@ -18,6 +20,7 @@ a space.  It runs inside an Arrow-batched pandas UDF, one page per row.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 # Start tags that close an open p element ("close a p element" in the HTML5 spec).
@@ -30,6 +33,11 @@ nav ol p plaintext pre search section summary table ul xmp
 # Elements whose content is never text of the page.
 NON_TEXT_ELEMENTS = frozenset("script style template".split())
 
+# Elements that hold text only: tags inside them are text.  In the second group, character
+# references are decoded.
+RAW_TEXT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes", "xmp")
+ESCAPABLE_TEXT_ELEMENTS = ("textarea", "title")
+
 # Formatting elements: their end tag leaves a paragraph opened inside them open.
 FORMATTING_ELEMENTS = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
@@ -48,6 +56,8 @@ _WHITESPACE = str.maketrans({"\t": " ", "\n": " ", "\r": " ", "\f": " "})
 class _ParagraphParser(HTMLParser):
     """Keeps the open elements, each with the number of its paragraph if it is a ``p``."""
 
+    CDATA_CONTENT_ELEMENTS = RAW_TEXT_ELEMENTS + ESCAPABLE_TEXT_ELEMENTS
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.paragraphs: list[list[str]] = []     # in the order in which they open
@@ -71,17 +81,25 @@ class _ParagraphParser(HTMLParser):
             self._close_p()
         if tag in VOID_ELEMENTS:
             return
-        if tag == "p":
+        counts = tag == "p" and self._open_paragraph()
+        self.stack.append((tag, len(self.paragraphs) - 1 if counts else None))
+
+    def _open_paragraph(self) -> bool:
+        """Begin a paragraph, unless a template is open."""
+        outside = all(tag != "template" for tag, _ in self.stack)
+        if outside:
             self.paragraphs.append([])
-        self.stack.append((tag, len(self.paragraphs) - 1 if tag == "p" else None))
+        return outside
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)          # the slash means nothing in HTML
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag == "p":
             if not self._close_p():
-                self.paragraphs.append([])        # stray </p> makes an empty paragraph
+                self._open_paragraph()            # stray </p> makes an empty paragraph
             return
         if tag in BODY_END_TAGS:
             self.stack.clear()
@@ -96,6 +114,8 @@ class _ParagraphParser(HTMLParser):
             del self.stack[at:]
 
     def handle_data(self, data):
+        if self.cdata_elem in ESCAPABLE_TEXT_ELEMENTS:
+            data = unescape(data)
         if not any(tag in NON_TEXT_ELEMENTS for tag, _ in self.stack):
             for _, number in self.stack:
                 if number is not None:
@@ -109,4 +129,6 @@ def paragraph_text(html: str | None) -> str | None:
     parser = _ParagraphParser()
     parser.feed(html)
     parser.close()
+    if parser.cdata_elem and parser.rawdata:      # a text element that never ends
+        parser.handle_data(parser.rawdata)
     return " ".join("".join(parts) for parts in parser.paragraphs).translate(_WHITESPACE)

@@ -41,13 +41,6 @@ def tokenize(normalized: Column, stop_words=DEFAULT_STOP_WORDS) -> Column:
     return F.filter(words, lambda w: (w != F.lit("")) & ~F.array_contains(stop, w))
 
 
-def ngrams(tokens: Column, n: int = 3) -> Column:
-    """All ``len - n + 1`` runs of ``n`` adjacent tokens, joined by single spaces."""
-    count = F.size(tokens) - F.lit(n - 1)
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
-
-
 def words(text: Column, stop_words=DEFAULT_STOP_WORDS) -> Column:
     """Tokens straight from raw text, in one pass: the same result as ``tokenize(normalize(
     whitespace_to_spaces(text)))``.

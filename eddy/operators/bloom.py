@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.hashing import hash_position
+from eddy.sources.merge_table import MergeTable, key_part
 
 DEFAULT_M = 67_108_864
 DEFAULT_SEEDS = (0, 1, 2)
@@ -53,10 +54,13 @@ def build(items: DataFrame, item: str = "item", m: int = DEFAULT_M,
 
 def save(bloom: BloomFilter, path: str) -> None:
     """Store the bitmap and its parameters (m and seeds) for probing jobs."""
-    spark = bloom.bits.sparkSession
     bloom.bits.write.mode("overwrite").parquet(f"{path}/bits")
-    params = spark.createDataFrame([(bloom.m, list(bloom.seeds))], "m bigint, seeds array<int>")
-    params.coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
+    _save_parameters(bloom, path, "overwrite")
+
+
+def _save_parameters(bloom: BloomFilter, path: str, mode: str) -> None:
+    params = bloom.bits.sparkSession.createDataFrame([(bloom.m, list(bloom.seeds))], "m bigint, seeds array<int>")
+    params.coalesce(1).write.mode(mode).parquet(f"{path}/params")
 
 
 def load(spark: SparkSession, path: str) -> BloomFilter:
@@ -65,6 +69,29 @@ def load(spark: SparkSession, path: str) -> BloomFilter:
     return BloomFilter(spark.read.parquet(f"{path}/bits"), int(row["m"]), tuple(row["seeds"]))
 
 
+def growing(spark: SparkSession, path: str, before: int | None = None, m: int = DEFAULT_M, seeds=DEFAULT_SEEDS) -> BloomFilter:
+    """The filter that ``grow`` keeps below ``path``, empty at first; ``before`` gives an earlier state."""
+    return BloomFilter(_words(spark, path).rows(before), m, tuple(seeds))
+
+
+def _words(spark: SparkSession, path: str) -> MergeTable:
+    return MergeTable(spark, f"{path}/words", "word_index long, bits long", key_part("word_index", parts=16))
+
+
+def grow(path: str, items: DataFrame, number: int | None = None, m: int = DEFAULT_M, seeds=DEFAULT_SEEDS) -> None:
+    """Add the non-null ``item`` values to the filter below ``path``, whose size never changes.
+
+    Words merge by OR, so the filter equals one that is built from all items at once.  ``number`` is
+    that of a stream's micro-batch.
+    """
+    def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy("word_index").agg(F.bit_or("bits").alias("bits"))
+
+    added = build(items, m=m, seeds=seeds)
+    _save_parameters(added, path, "ignore")
+    _words(items.sparkSession, path).merge(added.bits, merged, number)
+
+
 def fill_estimate(bloom: BloomFilter) -> DataFrame:
     """Set bits and the distinct-item estimate ``-(m / k) ln(1 - bits_set / m)``."""
     bits_set = F.sum(F.bit_count("bits")).cast("bigint")

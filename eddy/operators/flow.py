@@ -186,6 +186,48 @@ def flow_throughput_by_week(items: DataFrame) -> DataFrame:
                  F.count_distinct("flow_item").alias("items")))
 
 
+def cumulative_flow(items: DataFrame) -> DataFrame:
+    """Rows created, in progress and closed at the end of each day, per project.
+
+    Each row gives a change of one on the days that it is created, started and closed, and a
+    running total over the days of a project sums the changes.  No day is compared with the
+    items, and only one row a project and day is sorted.  Days without any change give no
+    row.  A row that closed before it started is never in progress.
+    """
+    created, started, closed = (F.to_date(c) for c in ("created_at", "started_at", "closed_at"))
+    works = F.when(started.isNotNull() & F.coalesce(closed >= started, F.lit(True)), 1).otherwise(0)
+    change = lambda day, new, active, done: F.struct(
+        day.alias("day"), F.lit(new).alias("created"), active.alias("in_progress"), F.lit(done).alias("closed"))
+    changes = F.array(change(created, 1, F.lit(0), 0), change(started, 0, works, 0), change(closed, 0, -works, 1))
+    sums = ("created", "in_progress", "closed")
+    daily = items.select("project", F.inline(changes)).where(F.col("day").isNotNull()).groupBy("project", "day").agg(
+        *[F.sum(c).alias(c) for c in sums])
+    so_far = Window.partitionBy("project").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("project", "day", *[F.sum(c).over(so_far).alias(c) for c in sums])
+
+
+def weekly_flow_times(items: DataFrame, k: int = 800) -> DataFrame:
+    """``(project, week_start, items, days)``: a quantile sketch of the flow days per project and closing week.
+
+    The sketches merge, so any run of weeks can be read from them.  With ``k = 800`` the rank
+    error of a quantile is below half a percent.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("closed_at")))
+    done = items.where(F.col("started_at").isNotNull() & F.col("closed_at").isNotNull())
+    return done.groupBy("project", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("items"), F.kll_sketch_agg_bigint(flow_days().cast("bigint"), k).alias("days"))
+
+
+def flow_time_trend(weekly: DataFrame, weeks: int = 13) -> DataFrame:
+    """Flow-day percentiles of each week together with the ``weeks - 1`` before it, from weekly sketches."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("_later")
+    counted = weekly.select("project", "week_start", "items", "days", later).groupBy(
+        "project", F.date_add("week_start", F.col("_later") * 7).alias("week_start")).agg(
+        F.sum("items").alias("items"), F.kll_merge_agg_bigint("days").alias("days"), F.min("_later").alias("_nearest"))
+    part = lambda share, name: F.kll_sketch_get_quantile_bigint("days", F.lit(share)).cast("int").alias(name)
+    return counted.where("_nearest = 0").select("project", "week_start", "items", part(0.5, "p50"), part(0.85, "p85"), part(0.95, "p95"))
+
+
 def aging_work_in_progress(items: DataFrame, as_of=None) -> DataFrame:
     """In-progress rows per project with the mean and greatest age in days at ``as_of``."""
     age = F.datediff(_date(as_of), F.to_date(F.col("started_at")))

@@ -50,18 +50,11 @@ def token_positions(tokens: DataFrame, id_col: str = "page_id") -> DataFrame:
     return tokens.select(id_col, F.posexplode("tokens").alias("pos", "token"))
 
 
-def ngram_occurrences(tokens: DataFrame, n: int = 3, id_col: str | None = None) -> DataFrame:
-    """One row per n-gram occurrence (optionally with the document id)."""
-    cols = [id_col] if id_col else []
-    return tokens.select(*cols, F.explode(tx.ngrams(F.col("tokens"), n)).alias("ngram"))
-
-
 def page_ngrams(pages: DataFrame, n: int = 3, id_col: str | None = None,
                 stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
     """One row per n-gram occurrence of every page, straight from the HTML.
 
-    The same occurrences as ``ngram_occurrences(page_tokens(pages))``, computed with
-    string functions only (see ``functions.text.word_string``).
+    String functions do all the work (see ``functions.text.word_string``).
     """
     cols = [id_col] if id_col else []
     words = tx.word_string(tx.page_text(F.col("html")), stop_words)
@@ -70,11 +63,12 @@ def page_ngrams(pages: DataFrame, n: int = 3, id_col: str | None = None,
 
 
 def document_ngrams(docs: DataFrame, n: int = 3, text_col: str = "text",
-                    stop_words=tx.DEFAULT_STOP_WORDS) -> DataFrame:
-    """One row per n-gram occurrence of every plain-text document."""
+                    stop_words=tx.DEFAULT_STOP_WORDS, id_col: str | None = None) -> DataFrame:
+    """One row per n-gram occurrence of every plain-text document (optionally with its id)."""
+    cols = [id_col] if id_col else []
     words = tx.word_string(F.col(text_col), stop_words)
     return (docs.where(F.col(text_col).isNotNull())
-            .select(F.explode(tx.ngram_texts(words, n)).alias("ngram")))
+            .select(*cols, F.explode(tx.ngram_texts(words, n)).alias("ngram")))
 
 
 def count_ngrams(occurrences: DataFrame) -> DataFrame:
@@ -90,20 +84,6 @@ def rank_top(counts: DataFrame, k: int = 10) -> DataFrame:
                       "ngram", "count")
 
 
-def ngram_counts(tokens: DataFrame, n: int = 3) -> DataFrame:
-    """Occurrences of every distinct n-gram over all documents."""
-    return (ngram_occurrences(tokens, n).groupBy("ngram")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-def top_ngrams(tokens: DataFrame, n: int = 3, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent n-grams: count descending, ties by text; rank 1..k."""
-    order = [F.desc("count"), F.asc("ngram")]
-    top = ngram_counts(tokens, n).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "ngram", "count")
-
-
 def top_ngrams_per_document(occurrences: DataFrame, id_col: str = "page_id",
                             k: int = 3) -> DataFrame:
     """The ``k`` most frequent n-grams of each document (rank 1..k within it).

@@ -89,6 +89,30 @@ def reservoir_sample(rows: DataFrame, seed: int, value: str = "value", seq: str
                                  F.count(value).alias("n"))
 
 
+def uniform_samples(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """``size`` uniformly chosen readings per key (all if there are fewer), with the key's number ``n``.
+
+    The readings with the smallest seeded hashes of ``seq`` are kept, so the sample does not depend on
+    order, and samples of parts merge into that of the whole.  Spark drops most rows of a hot
+    key before the shuffle, as only the first ``size`` ranks are asked for.
+    """
+    rows = rows.where(F.col("value").isNotNull()).select("seq", "stream_key", "value", "emitted_at")
+    counts = rows.groupBy("stream_key").agg(F.count(F.lit(1)).alias("n"))
+    return _smallest_hashes(rows, size, seed).join(counts, "stream_key").select("seq", "stream_key", "value", "emitted_at", "n")
+
+
+def merged_samples(one: DataFrame, other: DataFrame, size: int, seed: int) -> DataFrame:
+    """The samples of two parts of the readings as those of both together."""
+    both = one.withColumn("_part", F.lit(0)).unionByName(other.withColumn("_part", F.lit(1)))
+    counts = both.groupBy("stream_key", "_part").agg(F.max("n").alias("n")).groupBy("stream_key").agg(F.sum("n").alias("n"))
+    return _smallest_hashes(both.drop("n", "_part"), size, seed).join(counts, "stream_key").select(one.columns)
+
+
+def _smallest_hashes(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    by_hash = Window.partitionBy("stream_key").orderBy(F.xxhash64(F.lit(seed).cast("bigint"), "seq"), "seq")
+    return rows.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= size).drop("_rank")
+
+
 def approx_median(rows: DataFrame, value: str = "value", by=("stream_key",),
                   accuracy: int = 10_000) -> DataFrame:
     """Mergeable approximate median per key; rank error at most ``n / accuracy``."""

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eddy.operators import click_history as history
 from eddy.operators import clickstream as cs
 from eddy.operators.interval_join import clicks_after_movements as _pair_clicks
+from eddy.schemas import MESSAGE_SCHEMA
 from eddy.session import fresh_path, materialize
 from eddy.sources import messages as msg
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, read_table_stream
 
 
 def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,3 +104,53 @@ def clicks_after_movements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clicks_after_movements_same_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pair_clicks(movements(spark, base_dir), clicks(spark, base_dir), same_user=True)
+
+
+def clicks_with_user_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click message with the segment and location its user had last reported."""
+    place = ("topic_partition", "msg_offset")
+    return cs.with_user_segment(clicks(spark, base_dir, keep=place), movements(spark, base_dir, keep=(*place, "msg_ts")))
+
+
+def click_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cs.click_visits(clicks(spark, base_dir))
+
+
+def click_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all click messages into a new history table and return its rows."""
+    path = fresh_path(spark, "click-history")
+    history.load_clicks(click_messages(spark, base_dir), path)
+    return history.click_history(spark, path)
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    good, _ = msg.split_fast_clocks(clicks(spark, base_dir, keep=("msg_ts",)), "client_timestamp")
+    return cs.user_retention(good)
+
+
+def segment_engagement_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits per day and segment, from each click once.
+
+    Unusable messages stay in the history's quarantine, and clicks whose clock runs ahead are
+    stored apart.
+    """
+    good, ahead = msg.split_fast_clocks(click_history(spark, base_dir), "client_timestamp")
+    ahead.write.parquet(fresh_path(spark, "fast-clock-clicks"))
+    # the visits are read twice by the join
+    visits = materialize(cs.click_visits(good), spark, "click-visits")
+    place = ("topic_partition", "msg_offset", "msg_ts")
+    return cs.segment_engagement(visits, movements(spark, base_dir, keep=place))
+
+
+def publish_messages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all click and movement records to their topics as streams; return the topics' messages."""
+    topics = fresh_path(spark, "topics")
+    runs = [("click_messages", msg.CLICK_TOPIC, msg.decode_clicks, msg.encode_clicks),
+            ("movement_messages", msg.MOVEMENT_TOPIC, msg.decode_movements, msg.encode_movements)]
+    queries = [msg.publish_stream(encode(decode(read_table_stream(spark, base_dir, table, MESSAGE_SCHEMA))), topic,
+                                  f"{topics}/checkpoints/{topic}", table=f"{topics}/{topic}", available_now=True)
+               for table, topic, decode, encode in runs]
+    for query in queries:
+        query.awaitTermination()
+    clicked, moved = (spark.read.parquet(f"{topics}/{topic}") for _, topic, _, _ in runs)
+    return clicked.unionByName(moved).select("topic", "key", "value")

@@ -30,8 +30,8 @@ CLICK_FIELDS = [("user_id", "int"), ("device", "string"), ("click_location", "st
 MOVEMENT_FIELDS = [("user_id", "int"), ("location", "string"), ("segment", "string"),
                    ("user_timestamp", "time")]
 
-CLICKS_CTE = _decode_cte("click_messages", CLICK_FIELDS, "topic_partition, msg_offset, msg_value, msg_ts")
-MOVEMENTS_CTE = _decode_cte("movement_messages", MOVEMENT_FIELDS, "topic_partition, msg_offset")
+CLICKS_CTE = _decode_cte("click_messages", CLICK_FIELDS, "topic_partition, msg_offset, msg_key, msg_value, msg_ts")
+MOVEMENTS_CTE = _decode_cte("movement_messages", MOVEMENT_FIELDS, "topic_partition, msg_offset, msg_ts")
 
 _WINDOW = ("make_timestamp(CAST(floor(epoch_us({ts}) / 600000000) AS BIGINT) * 600000000) AS window_start, "
            "make_timestamp(CAST(floor(epoch_us({ts}) / 600000000) AS BIGINT) * 600000000 + 600000000) AS window_end")
@@ -111,9 +111,87 @@ FROM moves m JOIN clicks c
  AND c.client_timestamp >= m.user_timestamp
  AND c.client_timestamp <= m.user_timestamp + INTERVAL 1 HOUR"""
 
-CLICKS_AFTER_MOVEMENTS_SQL = f"""WITH {CLICKS_CTE},
+#: The common tables ``clicks`` and ``moves``.
+BOTH_CTE = f"""{CLICKS_CTE},
 clicks AS (SELECT * FROM decoded),
-{MOVEMENTS_CTE.replace("raw AS", "mraw AS").replace("FROM raw", "FROM mraw").replace("obj AS", "mobj AS").replace("FROM obj", "FROM mobj").replace("decoded AS", "moves AS")}
+{MOVEMENTS_CTE.replace("raw AS", "mraw AS").replace("FROM raw", "FROM mraw").replace("obj AS", "mobj AS").replace("FROM obj", "FROM mobj").replace("decoded AS", "moves AS")}"""
+
+CLICKS_AFTER_MOVEMENTS_SQL = f"""WITH {BOTH_CTE}
 {_PAIRS}"""
 
 CLICKS_AFTER_MOVEMENTS_SAME_USER_SQL = CLICKS_AFTER_MOVEMENTS_SQL + "\n AND c.user_id = m.user_id"
+
+_LAST_MOVEMENT = """LEFT JOIN LATERAL (
+  SELECT segment, location, user_timestamp FROM moves m
+  WHERE m.user_id = c.user_id AND m.user_timestamp <= c.{time}
+  ORDER BY m.user_timestamp DESC, m.msg_ts DESC, m.topic_partition DESC, m.msg_offset DESC LIMIT 1) m ON true"""
+
+CLICKS_WITH_USER_SEGMENT_SQL = f"""WITH {BOTH_CTE}
+SELECT c.topic_partition, c.msg_offset, c.user_id, c.device, c.click_location, c.client_event, c.client_timestamp,
+       m.segment, m.location AS movement_location, m.user_timestamp
+FROM clicks c {_LAST_MOVEMENT.format(time="client_timestamp")}"""
+
+_FIRST_COPIES = """SELECT * FROM decoded
+WHERE user_id IS NOT NULL AND device IS NOT NULL AND click_location IS NOT NULL
+  AND client_event IS NOT NULL AND client_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY msg_key, msg_value ORDER BY msg_ts, topic_partition, msg_offset) = 1"""
+
+CLICK_HISTORY_SQL = f"""WITH {CLICKS_CTE}
+SELECT topic_partition, msg_offset, msg_ts, user_id, device, click_location, client_event, client_timestamp
+FROM ({_FIRST_COPIES})"""
+
+#: Visits over the common table ``source``.
+_VISITS = """steps AS (SELECT *, CASE WHEN client_timestamp - lag(client_timestamp) OVER w <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM source WHERE user_id IS NOT NULL AND client_timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id, device ORDER BY client_timestamp, client_event NULLS FIRST)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id, device ORDER BY client_timestamp, client_event NULLS FIRST
+                                        ROWS UNBOUNDED PRECEDING) AS visit FROM steps),
+visits AS (SELECT user_id, device, min(client_timestamp) AS visit_start, max(client_timestamp) AS visit_end, count(*) AS event_count,
+       (list(client_event ORDER BY client_timestamp, client_event NULLS FIRST))[1] AS begin_navigation,
+       (list(client_event ORDER BY client_timestamp, client_event NULLS FIRST))[-1] AS end_navigation,
+       CAST(round(CAST(epoch_us(max(client_timestamp)) - epoch_us(min(client_timestamp)) AS DECIMAL(20,0)) / 60000000, 2) AS DOUBLE) AS duration
+  FROM numbered GROUP BY user_id, device, visit)"""
+
+CLICK_VISITS_SQL = f"""WITH {CLICKS_CTE},
+source AS (SELECT * FROM decoded),
+{_VISITS}
+SELECT * FROM visits"""
+
+_GOOD_CLOCK = "client_timestamp <= msg_ts + INTERVAL 10 MINUTE"
+
+SEGMENT_ENGAGEMENT_REPORT_SQL = f"""WITH {BOTH_CTE},
+source AS (SELECT * FROM ({_FIRST_COPIES}) WHERE {_GOOD_CLOCK}),
+{_VISITS}
+SELECT CAST(c.visit_start AS DATE) AS day, m.segment, count(DISTINCT c.user_id) AS users, count(*) AS visits,
+       CAST(sum(c.event_count) AS BIGINT) AS clicks, avg(c.duration) AS avg_visit_minutes
+FROM visits c {_LAST_MOVEMENT.format(time="visit_start")}
+GROUP BY ALL"""
+
+USER_RETENTION_SQL = f"""WITH {CLICKS_CTE},
+active AS (SELECT DISTINCT user_id, CAST(client_timestamp AS DATE) AS day FROM decoded
+           WHERE user_id IS NOT NULL AND {_GOOD_CLOCK}),
+cohorts AS (SELECT user_id, min(day) AS first_day FROM active GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS cohort_users FROM cohorts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS share
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (first_day)
+GROUP BY first_day, day, cohort_users"""
+
+#: Stays that have ended two hours before the latest movement.
+SEGMENT_DWELL_SQL = f"""WITH {MOVEMENTS_CTE},
+usable AS (SELECT DISTINCT user_id, user_timestamp AS moment, location, segment FROM decoded
+           WHERE user_id IS NOT NULL AND user_timestamp BETWEEN msg_ts - INTERVAL 2 HOUR AND msg_ts),
+steps AS (SELECT *, lead(moment) OVER w AS next_at,
+    CASE WHEN moment - lag(moment) OVER w <= INTERVAL 24 HOUR AND location IS NOT DISTINCT FROM lag(location) OVER w
+              AND segment IS NOT DISTINCT FROM lag(segment) OVER w THEN 0 ELSE 1 END AS opens
+  FROM usable WINDOW w AS (PARTITION BY user_id ORDER BY moment, location NULLS FIRST, segment NULLS FIRST)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY moment, location NULLS FIRST, segment NULLS FIRST
+                                        ROWS UNBOUNDED PRECEDING) AS stay FROM steps),
+stays AS (SELECT user_id, any_value(segment) AS segment, any_value(location) AS location, min(moment) AS started_at,
+    max(moment) AS last_at, (list(next_at ORDER BY moment, location NULLS FIRST, segment NULLS FIRST))[-1] AS next_at FROM numbered GROUP BY user_id, stay),
+ends AS (SELECT user_id, segment, location, started_at,
+    CASE WHEN next_at - last_at <= INTERVAL 24 HOUR THEN next_at ELSE last_at + INTERVAL 24 HOUR END AS ended_at,
+    COALESCE(next_at - last_at > INTERVAL 24 HOUR, true) AS timed_out FROM stays)
+SELECT user_id, segment, location, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 AS dwell_minutes, timed_out
+FROM ends WHERE ended_at <= (SELECT max(moment) - INTERVAL 2 HOUR FROM usable)"""

@@ -85,6 +85,15 @@ def aging_work_in_progress(spark, base_dir):
     return fl.aging_work_in_progress(flow_items(spark, base_dir), as_of=REPORT_AS_OF)
 
 
+def cumulative_flow(spark, base_dir):
+    return fl.cumulative_flow(flow_items(spark, base_dir))
+
+
+def flow_time_trend(spark, base_dir):
+    """Percentiles of the last 13 weeks for each week, from the stored weekly summaries."""
+    return fl.flow_time_trend(materialize(fl.weekly_flow_times(flow_items(spark, base_dir)), spark, "weekly-flow-times"))
+
+
 def project_flow_summary(spark, base_dir):
     return fl.project_flow_summary(flow_items(spark, base_dir))
 

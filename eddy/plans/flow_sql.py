@@ -64,3 +64,13 @@ PROJECT_FLOW_SUMMARY_SQL = f"""SELECT project, count(*) AS row_count, count(DIST
        count(*) FILTER (WHERE status = 'completed') AS completed,
        avg({_DAYS}) AS avg_flow_time_days, avg(days_in_lead) AS avg_lead_time
 FROM flow_items GROUP BY project"""
+
+CUMULATIVE_FLOW_SQL = """WITH days AS (
+  SELECT project, CAST(created_at AS DATE) AS day FROM flow_items
+  UNION SELECT project, CAST(started_at AS DATE) FROM flow_items WHERE started_at IS NOT NULL
+  UNION SELECT project, CAST(closed_at AS DATE) FROM flow_items WHERE closed_at IS NOT NULL)
+SELECT project, day, count(*) FILTER (WHERE CAST(created_at AS DATE) <= day) AS created,
+       count(*) FILTER (WHERE CAST(started_at AS DATE) <= day AND (closed_at IS NULL OR CAST(closed_at AS DATE) > day)
+                        AND (closed_at IS NULL OR closed_at >= started_at OR CAST(closed_at AS DATE) = CAST(started_at AS DATE))) AS in_progress,
+       count(*) FILTER (WHERE CAST(closed_at AS DATE) <= day) AS closed
+FROM days JOIN flow_items USING (project) GROUP BY project, day"""

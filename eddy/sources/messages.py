@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.schemas import CLICK_SCHEMA, MOVEMENT_SCHEMA
 
@@ -29,6 +30,9 @@ MOVEMENT_TOPIC = "user-movement"
 #: Text form accepted for event times, read as UTC.
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
+#: Field of the object that is added behind each message to see where its text ends.
+END_MARK = "_end"
+
 
 # --------------------------------------------------------------------------- sources
 
@@ -67,6 +71,22 @@ def publish(messages: DataFrame, topic: str, servers: str | None = None, table:
         rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(table)
 
 
+def publish_stream(messages: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
+                   table: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Publish a stream of ``key``/``value`` rows to a topic as they arrive.
+
+    The sinks are those of ``publish``.  The checkpoint records which input has been
+    published, so a restart goes on from there and loses nothing.  Kafka may get the last
+    micro-batch before a stop twice; the folder sink lists its finished files and gives each message once.
+    """
+    writer = messages.select("key", "value", F.lit(topic).alias("topic")).writeStream.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    if servers:
+        return writer.format("kafka").option("kafka.bootstrap.servers", servers).start()
+    return writer.format("parquet").option("path", table).start()
+
+
 def split_fast_clocks(rows: DataFrame, time: str, tolerance: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
     """Rows with a believable event time, and those set aside for a clock that runs ahead.
 
@@ -95,17 +115,18 @@ def _record_type(schema) -> str:
     def kind(f):
         name = type(f.dataType).__name__
         return {"IntegerType": "int", "TimestampType": "timestamp"}.get(name, "variant")
-    return "struct<" + ", ".join(f"`{f.name}`: {kind(f)}" for f in schema.fields) + ">"
+    return "struct<" + ", ".join(f"`{f.name}`: {kind(f)}" for f in schema.fields) + f", `{END_MARK}`: bigint>"
 
 
 def _records(text: Column, schema) -> Column:
-    """The message and an empty object, parsed as a JSON array of records.
+    """The message and an end mark, parsed as a JSON array of records.
 
-    The array makes the parser reject trailing content (``{..} xx``, ``{..}]`` or two
-    objects in a row); it then holds exactly two elements when the text was one JSON
-    value, and the first is null unless the value was an object.
+    The array makes the parser reject trailing content such as ``{..} xx``.  A text that
+    ends the array itself, such as ``{..},{}]``, hides the end mark, which holds a hash of
+    the text and so cannot be part of it.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{_record_type(schema)}>",
+    mark = F.concat(F.lit(f',{{"{END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), text, mark), f"array<{_record_type(schema)}>",
                        {"timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC",
                         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
@@ -123,8 +144,10 @@ def decode_fields(messages: DataFrame, schema, keep=("topic_partition", "msg_off
     not null") from being pushed below the parse, where they would parse every
     message a second time.
     """
-    parsed = messages.select(*keep, _records(_value_text(F.col("msg_value")), schema).alias("_recs"))
-    one = F.when(F.size("_recs") == 2, F.slice("_recs", 1, 1))
+    text = _value_text(F.col("msg_value"))
+    parsed = messages.select(*keep, _records(text, schema).alias("_recs"), F.xxhash64(text).alias("_sum"))
+    whole = (F.size("_recs") == 2) & (F.element_at("_recs", -1)[END_MARK] == F.col("_sum"))
+    one = F.when(whole, F.slice("_recs", 1, 1))
     record = parsed.select(*keep, F.explode_outer(one).alias("_r"))
     fields = [(_string_field(F.col(f"_r.{f.name}")) if isinstance(f.dataType, T.StringType)
                else F.col(f"_r.{f.name}")).alias(f.name) for f in schema.fields]
@@ -141,18 +164,20 @@ def decode_movements(messages: DataFrame, keep=("topic_partition", "msg_offset")
     return decode_fields(messages, MOVEMENT_SCHEMA, keep)
 
 
-def click_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that cannot yield a complete click, with the reason.
+def reject_reason() -> Column:
+    """Why a decoded click is unusable, or null if all its fields are there.
 
     ``unparseable``: every field came out null (null value, invalid UTF-8, malformed
     or truncated JSON).  ``incomplete``: some but not all fields are null.
     """
-    fields = [f.name for f in CLICK_SCHEMA.fields]
+    there = [F.col(f.name).isNotNull() for f in CLICK_SCHEMA.fields]
+    return F.when(~F.greatest(*there), "unparseable").when(~F.least(*there), "incomplete")
+
+
+def click_rejects(messages: DataFrame) -> DataFrame:
+    """Messages that cannot yield a complete click, with the reason."""
     decoded = decode_clicks(messages, keep=("topic_partition", "msg_offset", "msg_value"))
-    all_null = ~F.greatest(*[F.col(c).isNotNull() for c in fields])
-    any_null = F.least(*[F.col(c).isNotNull() for c in fields]) == F.lit(False)
-    reason = F.when(all_null, "unparseable").when(any_null, "incomplete")
-    return (decoded.select("topic_partition", "msg_offset", "msg_value", reason.alias("reason"))
+    return (decoded.select("topic_partition", "msg_offset", "msg_value", reject_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -17,3 +17,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     """
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """The same table as a stream: first the files that are there, then those that arrive."""
+    # a stream accepts a single file only through a pattern
+    return spark.readStream.schema(schema).parquet(table_path(base_dir, name).removesuffix("t") + "[t]")

@@ -20,8 +20,11 @@ from eddy.operators import listings as ls
 from eddy.operators import median as md
 from eddy.operators import ngrams as ng
 from eddy.operators import summaries as sm
+from eddy.operators.click_history import load_clicks
+from eddy.operators.dwell import segment_stays
 from eddy.operators.interval_join import clicks_after_movements
 from eddy.sources import messages as msg
+from eddy.sources.merge_table import MergeTable, key_part
 
 
 def _trigger(writer, available_now: bool):
@@ -43,12 +46,13 @@ def _append_updates(path: str):
     return write
 
 
-def latest_updates(spark: SparkSession, path: str, keys) -> DataFrame:
-    """Current state from a folder of update batches: the latest row per key."""
-    rows = spark.read.parquet(path)
-    value_cols = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
-    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+def _once(write):
+    """foreachBatch sink that keeps the batch while ``write`` reads it several times."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(batch, batch_id)
+        batch.unpersist()
+    return run
 
 
 def to_console(result: DataFrame, output_mode: str = "complete", truncate: bool = False,
@@ -128,32 +132,130 @@ def clicks_after_movements_stream(movement_messages: DataFrame, click_messages:
     return _trigger(writer, available_now).start()
 
 
+def click_visit_monitor(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep all visits in ``sink`` (complete mode), so that a late click can still join two of them."""
+    visits = cs.click_visits(msg.decode_clicks(messages))
+    writer = (visits.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(_overwrite_each_batch(sink)))
+    return _trigger(writer, available_now).start()
+
+
+def session_versions(spark: SparkSession, sink: str) -> MergeTable:
+    """All versions of the session summaries that ``late_click_corrections`` has issued, by window day."""
+    schema = ("user_id int, device string, session string, window_start timestamp, window_end timestamp, event_count long, "
+              "begin_navigation string, end_navigation string, begin_session timestamp, end_session timestamp, duration double, "
+              "late_events long, version int")
+    return MergeTable(spark, f"{sink}/sessions", schema, F.unix_date(F.to_date("window_start")))
+
+
+def latest_sessions(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest version of each session summary."""
+    rows = session_versions(spark, sink).rows()
+    newest = F.max_by(F.struct(*rows.columns), "version")
+    return rows.groupBy("user_id", "device", "window_start").agg(newest.alias("_v")).select("_v.*")
+
+
+def late_click_corrections(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Session summaries that late clicks correct, in a new version each time.
+
+    Clicks that arrive more than ten minutes after their window also go to ``<sink>/late``.
+    Only the days that a batch has clicks of are written again.  Messages must arrive in
+    the order of their broker time.
+    """
+    table = session_versions(messages.sparkSession, sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_updates(f"{sink}/late")(batch.where("late"), batch_id)
+        table.merge(batch, cs.corrected_sessions, batch_id)
+
+    clicks = cs.with_lateness(msg.decode_clicks(messages, keep=("topic_partition", "msg_offset", "msg_ts")))
+    writer = clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_once(write))
+    return _trigger(writer, available_now).start()
+
+
+def click_history_monitor(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Merge arriving click messages into the history table below ``path``."""
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: load_clicks(batch, path, batch_id)))
+    return _trigger(writer, available_now).start()
+
+
+def segment_dwell_monitor(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Emit each stay of a user in a segment and location once, when it has ended."""
+    spark = messages.sparkSession
+    stays = segment_stays(msg.decode_movements(messages, keep=("msg_ts",)))
+    writer = (stays.writeStream.outputMode("append").format("parquet")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(provider, before)
+
+
 # --------------------------------------------------------------------------- readings
 
+def _keyed_table(spark: SparkSession, path: str, values: str) -> MergeTable:
+    return MergeTable(spark, path, f"stream_key string, {values}", key_part("stream_key"))
+
+
+def current_summaries(spark: SparkSession, sink: str) -> MergeTable:
+    """The table that ``reading_summary_monitor`` keeps: one row per key."""
+    return _keyed_table(spark, sink, "minimum double, mean double, n long")
+
+
 def reading_summary_monitor(readings: DataFrame, sink: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
-    """Per-key minimum, mean and count, with the updated keys emitted after each batch."""
-    summary = sm.stream_summary(readings)
-    writer = (summary.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(sink)))
+    """Per-key minimum, mean and count; each batch replaces the rows of the keys it updated."""
+    table = current_summaries(readings.sparkSession, sink)
+    replaced = lambda old, new: new.unionByName(old.join(new, "stream_key", "left_anti"))
+    writer = (sm.stream_summary(readings).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_once(lambda batch, batch_id: table.merge(batch, replaced, batch_id))))
     return _trigger(writer, available_now).start()
 
 
+def current_medians(spark: SparkSession, sink: str) -> MergeTable:
+    """The estimates that ``median_estimate_monitor`` carries on: one row per key."""
+    return _keyed_table(spark, f"{sink}/state", "median_estimate double, n long")
+
+
 def median_estimate_monitor(readings: DataFrame, sink: str, checkpoint: str, rate: float = 1.0,
                             available_now: bool = False) -> StreamingQuery:
     """Carry the per-key median estimate across micro-batches.
 
-    Each micro-batch is sorted by key and ``seq`` and goes on from the state that the batch
-    before stored, so the result equals the batch fold when batches arrive in ``seq`` order.
-    A batch writes the whole state under its own id; repeating it gives the same result.
+    Each micro-batch is sorted by key and ``seq`` and goes on from the stored estimates, so the
+    result equals the batch fold when batches arrive in ``seq`` order.  Only the parts of the
+    state that have new rows are written again.  The updated keys of each batch go to
+    ``<sink>/updates``.
     """
+    table = current_medians(readings.sparkSession, sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id - 1}") if batch_id else None
-        _append_updates(sink)(md.median_estimate(batch, rate, start=before), batch_id)
+        table.merge(batch, lambda old, new: md.median_estimate(new, rate, start=old), batch_id)
+        updated = table.rows().join(batch.select("stream_key").distinct(), "stream_key", "left_semi")
+        _append_updates(f"{sink}/updates")(updated, batch_id)
 
     writer = (readings.select("stream_key", "seq", "value").writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+              .option("checkpointLocation", checkpoint).foreachBatch(_once(write)))
+    return _trigger(writer, available_now).start()
+
+
+def current_samples(spark: SparkSession, sink: str) -> MergeTable:
+    """The samples that ``reading_sample_monitor`` keeps."""
+    return MergeTable(spark, sink, "seq long, stream_key string, value double, emitted_at timestamp, n long", key_part("stream_key"))
+
+
+def reading_sample_monitor(readings: DataFrame, sink: str, checkpoint: str, size: int = 100, seed: int = 42,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep a uniform sample of ``size`` readings per key, brought up to date by each batch."""
+    table = current_samples(readings.sparkSession, sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.merge(sm.uniform_samples(batch, size, seed), lambda old, new: sm.merged_samples(old, new, size, seed), batch_id)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_once(write))
     return _trigger(writer, available_now).start()
 
 
@@ -190,6 +292,32 @@ def bloom_probe_monitor(bloom: bl.BloomFilter, probes: DataFrame, sink: str, che
     return _trigger(writer, available_now).start()
 
 
+def bloom_build_monitor(items: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Add arriving items to a stored filter of fixed size (see ``bloom.growing``)."""
+    writer = (items.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_once(lambda batch, batch_id: bl.grow(sink, batch, batch_id))))
+    return _trigger(writer, available_now).start()
+
+
+def new_item_monitor(entries: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Pass on each entry whose item was not seen before, in ``<sink>/new``.
+
+    Earlier items are remembered only in a filter that grows with the stream, below
+    ``<sink>/seen``.  So no item is passed on twice, and few new ones are taken for old.
+    Batches must arrive in the order of ``added_at``; within a batch the first entry counts.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, batch.columns
+        first = F.min_by(F.struct(*columns), F.struct("added_at", "entry_id"))
+        items = batch.where(F.col("item").isNotNull()).groupBy(F.col("item").alias("_item")).agg(first.alias("_e")).select("_e.*")
+        new = bl.probe(bl.growing(spark, f"{sink}/seen", before=batch_id), items).where(~F.col("might_contain"))
+        _append_updates(f"{sink}/new")(new.select(*columns), batch_id)
+        bl.grow(f"{sink}/seen", items, batch_id)
+
+    writer = entries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_once(write))
+    return _trigger(writer, available_now).start()
+
+
 # --------------------------------------------------------------------------- listings
 
 def listing_count_monitor(rows: DataFrame, sink: str, checkpoint: str,

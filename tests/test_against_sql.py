@@ -20,6 +20,12 @@ CASES = [
     (clicks.session_duration_by_device, clicks_sql.SESSION_DURATION_BY_DEVICE_SQL),
     (clicks.movement_segment_counts, clicks_sql.MOVEMENT_SEGMENT_COUNTS_SQL),
     (clicks.click_delivery_lag, clicks_sql.CLICK_DELIVERY_LAG_SQL),
+    (clicks.clicks_with_user_segment, clicks_sql.CLICKS_WITH_USER_SEGMENT_SQL),
+    (clicks.click_history, clicks_sql.CLICK_HISTORY_SQL),
+    (clicks.click_visits, clicks_sql.CLICK_VISITS_SQL),
+    (clicks.user_retention, clicks_sql.USER_RETENTION_SQL),
+    (clicks.segment_engagement_report, clicks_sql.SEGMENT_ENGAGEMENT_REPORT_SQL),
+    (flow.cumulative_flow, flow_sql.CUMULATIVE_FLOW_SQL),
     (flow.flow_time, flow_sql.FLOW_TIME_SQL),
     (flow.projects, flow_sql.PROJECTS_SQL),
     (flow.flow_distribution, flow_sql.FLOW_DISTRIBUTION_SQL),

@@ -72,8 +72,7 @@ def test_reading_monitors_equal_batch(spark):
     s1, c1 = os.path.join(_scratch(), "out"), os.path.join(_scratch(), "ckpt")
     _run_two_phase(spark, chunks, folder,
                    lambda: jobs.reading_summary_monitor(stream(), s1, c1, available_now=True))
-    got = sorted(map(tuple, jobs.latest_updates(spark, s1, ["stream_key"])
-                     .select("stream_key", "minimum", "mean", "n").collect()))
+    got = sorted(map(tuple, jobs.current_summaries(spark, s1).rows().collect()))
     want = sorted(map(tuple, sm.stream_summary(src).collect()))
     assert [g[:2] + (round(g[2], 9), g[3]) for g in got] == \
         [w[:2] + (round(w[2], 9) if w[2] is not None else None, w[3]) for w in want]
@@ -83,8 +82,7 @@ def test_reading_monitors_equal_batch(spark):
     s2, c2 = os.path.join(_scratch(), "out"), os.path.join(_scratch(), "ckpt")
     _run_two_phase(spark, chunks2, folder2,
                    lambda: jobs.median_estimate_monitor(stream2(), s2, c2, available_now=True))
-    got = sorted(map(tuple, jobs.latest_updates(spark, s2, ["stream_key"])
-                     .select("stream_key", "median_estimate", "n").collect()))
+    got = sorted(map(tuple, jobs.current_medians(spark, s2).rows().collect()))
     assert got == sorted(map(tuple, md.median_estimate(src).collect()))
 
 
@@ -143,5 +141,49 @@ def test_median_monitor_follows_seq_with_small_batches(spark, tmp_path):
         want = median_estimate(spark.createDataFrame(seen, schema)).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    got = jobs.latest_updates(spark, sink, ["stream_key"]).select("stream_key", "median_estimate", "n").collect()
+    got = jobs.current_medians(spark, sink).rows().collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    last = spark.read.parquet(f"{sink}/updates").where("batch_id = 2").select("stream_key").collect()
+    assert [r.stream_key for r in last] == ["k0"]  # only keys with new rows
+
+
+def test_stream_join_gives_the_pairs_of_the_batch(spark, tmp_path):
+    """All rows in one batch, so none is behind a watermark."""
+    from eddy.operators.interval_join import clicks_after_movements
+    base = data_dir("sf0.001")
+    clicked, moved = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("click_messages", "movement_messages"))
+    sink = str(tmp_path / "out")
+    streams = []
+    for df, name in ((moved, "moves"), (clicked, "clicks")):
+        df.write.parquet(str(tmp_path / name))
+        streams.append(spark.readStream.schema(df.schema).parquet(str(tmp_path / name)))
+    jobs.clicks_after_movements_stream(*streams, sink, str(tmp_path / "c"), available_now=True).awaitTermination()
+    moves, _ = msg.split_fast_clocks(msg.decode_movements(moved, keep=("msg_ts",)), "user_timestamp")
+    clicks, _ = msg.split_fast_clocks(msg.decode_clicks(clicked, keep=("msg_ts",)), "client_timestamp")
+    want = sorted(map(str, clicks_after_movements(moves, clicks).collect()))
+    assert want and sorted(map(str, spark.read.parquet(sink).collect())) == want
+
+
+def test_probe_and_ngram_monitors_equal_the_batch(spark, tmp_path):
+    from eddy.operators import bloom
+    from eddy.plans import text, watchlist
+    base = data_dir("sf0.001")
+    known = watchlist.watchlist_filter(spark, base)
+    probes, pages = watchlist.probe_items(spark, base), spark.read.parquet(f"{base}/articles.parquet")
+    for df, name in ((probes, "probes"), (pages, "pages")):
+        df.repartition(3).write.parquet(str(tmp_path / name))
+    stream = lambda df, name: spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / name))
+    jobs.bloom_probe_monitor(known, stream(probes, "probes"), str(tmp_path / "a"), str(tmp_path / "c1"), available_now=True).awaitTermination()
+    want = bloom.probe(known, probes).select("entry_id", "item", "might_contain")
+    assert sorted(map(str, spark.read.parquet(str(tmp_path / "a")).collect())) == sorted(map(str, want.collect()))
+    jobs.top_ngrams_monitor(stream(pages, "pages"), str(tmp_path / "b"), str(tmp_path / "c2"), available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "b")).collect())) == sorted(map(tuple, text.top_ngrams(spark, base).collect()))
+
+
+def test_console_sink_prints_each_batch(spark, tmp_path, capfd):
+    spark.createDataFrame([("AIRBNB",), ("VRBO",)], "platform string").write.parquet(str(tmp_path / "in"))
+    rows = ls.count_matching(spark.readStream.schema("platform string").parquet(str(tmp_path / "in")))
+    query = jobs.to_console(rows)
+    query.processAllAvailable()
+    query.stop()
+    assert "|1    |" in capfd.readouterr().out

@@ -1,6 +1,10 @@
 """Flow metrics on hand-worked work-item rows."""
 
 import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from eddy.operators import flow as fl
 from eddy.schemas import FLOW_ITEM_SCHEMA
@@ -89,3 +93,32 @@ def test_report_stores_every_table_and_every_year(spark, tmp_path):
     created = spark.read.parquet(f"{data_dir('sf0.01')}/flow_items.parquet").selectExpr("year(created_at) y").distinct().count()
     assert len(years) == created and years == sorted(years, key=lambda r: r.year_created, reverse=True)
     assert len(list(tmp_path.iterdir())) == 8
+
+
+def test_warehouse_table_must_have_its_declared_types(spark, tmp_path):
+    from eddy.sources.warehouse import read_warehouse_table
+    good = items(spark, [(1, "a", "open", d("2021-01-01"), None, None, None, None, "P")])
+    good.write.parquet(str(tmp_path / "good"))
+    good.withColumn("closed_at", F.lit("soon")).drop("started_at").write.parquet(str(tmp_path / "bad"))
+    assert read_warehouse_table(spark, "parquet", path=str(tmp_path / "good")).count() == 1
+    with pytest.raises(ValueError, match="started_at is missing.*closed_at is string"):
+        read_warehouse_table(spark, "parquet", path=str(tmp_path / "bad"))
+
+
+def test_trend_percentiles_stay_within_their_rank_error(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(6000):
+        start = d("2021-01-01") + dt.timedelta(days=rng.randrange(200))
+        rows.append((1, "a", "completed", start, start, start + dt.timedelta(days=int(rng.expovariate(0.05))), None, None, rng.choice("PQ")))
+    got = fl.flow_time_trend(fl.weekly_flow_times(items(spark, rows))).collect()
+    monday = lambda t: t.date() - dt.timedelta(days=t.weekday())
+    for r in got:
+        days = [(x[5].date() - x[4].date()).days for x in rows if x[8] == r.project
+                and dt.timedelta() <= r.week_start - monday(x[5]) <= dt.timedelta(weeks=12)]
+        assert r["items"] == len(days)
+        error = max(1, 0.01 * len(days))
+        for share, value in ((0.5, r.p50), (0.85, r.p85), (0.95, r.p95)):
+            assert sum(x < value for x in days) <= share * len(days) + error
+            assert sum(x <= value for x in days) >= share * len(days) - error
+    assert len(got) == len({(x[8], monday(x[5])) for x in rows})

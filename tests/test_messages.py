@@ -82,10 +82,12 @@ def test_send_time_key_is_big_endian_millis(spark):
 
 def test_text_that_is_not_one_json_object_gives_nulls(spark):
     # broken messages made up for the test
-    texts = ['{"user_id":1,"device":"a"}]', "{'user_id':1,'device':'a'}", '{"user_id":1,"device":NaN}', '{"user_id":1}{}', "[]"]
+    texts = ['{"user_id":1,"device":"a"}]', "{'user_id':1,'device':'a'}", '{"user_id":1,"device":NaN}', '{"user_id":1}{}', "[]",
+             '{"user_id":1,"device":"a"},{}]', '{"user_id":1},{}] and more', '{"user_id":1},{"_end":1}]', '{"user_id":1}],[{"_end":1}']
     rows = [(bytearray(t, "utf-8"), 0, i) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "msg_value binary, topic_partition int, msg_offset long")
     assert [r.user_id for r in msg.decode_clicks(df).collect()] == [None] * len(texts)
+    assert [r.user_id for r in msg.decode_movements(df).collect()] == [None] * len(texts)
 
 
 def test_published_messages_are_read_back(spark):

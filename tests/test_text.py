@@ -6,6 +6,8 @@ from collections import Counter
 from eddy.functions.html import paragraph_text
 from eddy.functions.text import DEFAULT_STOP_WORDS
 from eddy.operators import ngrams as ng
+from eddy.plans import sketches, text
+from tests.support import data_dir
 
 
 def test_paragraphs_html5_rules():
@@ -28,25 +30,52 @@ def test_normalize_tokenize_ngrams(spark):
     assert norm[1] == "dont coop . zrich the cat sat. on the mat"
     toks = {r.page_id: r.tokens for r in ng.page_tokens(pages).collect()}
     assert toks == {1: ["dont", "coop", "zrich", "cat", "sat", "mat"], 2: []}
-    counts = {r.ngram: r["count"] for r in ng.ngram_counts(ng.page_tokens(pages)).collect()}
+    counts = {r.ngram: r["count"] for r in ng.count_ngrams(ng.page_ngrams(pages)).collect()}
     assert counts == {"dont coop zrich": 1, "coop zrich cat": 1, "zrich cat sat": 1, "cat sat mat": 1}
     pos = [tuple(r) for r in ng.token_positions(ng.page_tokens(pages)).orderBy("pos").collect()]
     assert pos[0] == (1, 0, "dont") and pos[-1] == (1, 5, "mat")
 
 
+def _trigrams(text):
+    """Plain Python version of normalising, dropping stop words and joining three words."""
+    words = re.sub("[^a-z ]", "", re.sub(r"[\t\n\r\f]", " ", text).lower()).split()
+    words = [w for w in words if w not in DEFAULT_STOP_WORDS]
+    return [" ".join(words[i:i + 3]) for i in range(len(words) - 2)]
+
+
+def _ranked(counts, k):
+    return [(i + 1, g, n) for i, (g, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k])]
+
+
 def test_top_ngrams_against_brute_force(spark):
     docs = [(i, " ".join("w" + "abcdefg"[(i * j) % 7] for j in range(40)) + " the wb wc") for i in range(30)]
     df = spark.createDataFrame(docs, "doc_id bigint, text string")
-    got = [tuple(r) for r in ng.top_ngrams(ng.document_tokens(df), k=10).collect()]
-    c = Counter()
-    for _, text in docs:
-        toks = [t for t in text.split() if t not in DEFAULT_STOP_WORDS]
-        c.update(" ".join(toks[i:i + 3]) for i in range(len(toks) - 2))
-    want = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-    assert got == [(i + 1, g, n) for i, (g, n) in enumerate(want)]
-    per = ng.top_ngrams_per_document(ng.ngram_occurrences(ng.document_tokens(df), 3, "doc_id"),
-                                     id_col="doc_id").collect()
-    assert max(r.rank for r in per) == 3
+    got = [tuple(r) for r in ng.rank_top(ng.count_ngrams(ng.document_ngrams(df))).collect()]
+    assert got == _ranked(Counter(g for _, text in docs for g in _trigrams(text)), 10)
+    per = ng.top_ngrams_per_document(ng.document_ngrams(df, id_col="doc_id"), id_col="doc_id").collect()
+    for i, text in docs:
+        assert sorted((r.rank, r.ngram, r["count"]) for r in per if r.doc_id == i) == _ranked(Counter(_trigrams(text)), 3)
+
+
+def test_page_trigram_jobs_against_brute_force(spark):
+    base = data_dir("sf0.001")
+    pages = {r.page_id: Counter(_trigrams(paragraph_text(r.html)))
+             for r in spark.read.parquet(f"{base}/articles.parquet").where("html IS NOT NULL").collect()}
+    total = sum(pages.values(), Counter())
+    assert {r.ngram: r["count"] for r in text.ngram_counts(spark, base).collect()} == total
+    assert [tuple(r) for r in text.top_ngrams(spark, base).collect()] == _ranked(total, 10)
+    want = sorted((page, *row) for page, counts in pages.items() for row in _ranked(counts, 3))
+    assert sorted(map(tuple, text.top_ngrams_per_page(spark, base).collect())) == want
+
+
+def test_frequent_ngrams_sketch_keeps_all_frequent_ones(spark):
+    base = data_dir("sf0.001")
+    exact = {r.ngram: r["count"] for r in text.ngram_counts(spark, base).collect()}
+    rows = [tuple(r)[:2] for r in sketches.frequent_ngrams_sketch(spark, base).collect()]
+    found = dict(rows)
+    assert found and all(found[g] >= exact[g] for g in found)
+    least = min(found.values())
+    assert {g for g, n in exact.items() if n > least} <= set(found)
 
 
 def test_paragraphs_match_simple_extractor_on_pages():
@@ -91,3 +120,12 @@ def test_badly_nested_paragraphs_keep_their_text():
     assert paragraph_text("<b><p>x</b>y</p>") == paragraph_text("<span><p>x</span>y</p>") == "xy"
     assert paragraph_text("<p>a<textarea>t</textarea><noscript>n</noscript></p>") == "atn"
     assert paragraph_text("<p>a<button><p>b</p></button>c</p>") == "abc b"
+
+
+def test_elements_that_hold_only_text():
+    for tag in ("textarea", "title", "iframe", "noframes"):
+        assert paragraph_text(f"<{tag}><p>x</p></{tag}>") == ""
+        assert paragraph_text(f"<p>a<{tag}><b>x</{tag}>c</p>") == "a<b>xc"
+    assert paragraph_text("<p><textarea>a &amp; b</textarea></p>") == "a & b"
+    assert paragraph_text("<p>a<textarea>b") == "ab"
+    assert paragraph_text("<template><p>x</p></p></template><p>y</p>") == "y"
