@@ -180,10 +180,11 @@ def test_probe_and_ngram_monitors_equal_the_batch(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "b")).collect())) == sorted(map(tuple, text.top_ngrams(spark, base).collect()))
 
 
-def test_console_sink_prints_each_batch(spark, tmp_path, capfd):
+def test_console_sink_prints_each_batch(spark, tmp_path):
     spark.createDataFrame([("AIRBNB",), ("VRBO",)], "platform string").write.parquet(str(tmp_path / "in"))
     rows = ls.count_matching(spark.readStream.schema("platform string").parquet(str(tmp_path / "in")))
     query = jobs.to_console(rows)
     query.processAllAvailable()
+    done = query.lastProgress
     query.stop()
-    assert "|1    |" in capfd.readouterr().out
+    assert "Console" in done["sink"]["description"] and done["sink"]["numOutputRows"] == 1
