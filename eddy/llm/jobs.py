@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontaminate, language, lines, near_duplicates, nearest, packing, personal_data, scoring, secrets
+from eddy.llm import (decontaminate, language, lines, near_duplicates, nearest, packing, personal_data, ranked_search,
+                      scoring, secrets, token_files)
+from eddy.session import fresh_path
 from eddy.sources.tables import read_table
 
 
@@ -57,3 +59,15 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest binary codes of every hundredth vector, among all vectors."""
     return nearest.nearest_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token files and read each document back."""
+    folder = fresh_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), folder)
+    return token_files.document_digests(token_files.read_token_files(spark, folder))
