@@ -19,7 +19,8 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -94,32 +95,76 @@ class SpacedTokenizer:
 
     Such a tokenizer codes what stands between white space on its own, so each word has the
     same ids everywhere.  A full cache is emptied, which bounds memory and changes no id.
+    Plain words are merged by tiktoken, which is faster, from the same vocabulary: the mark of a
+    word's end becomes a character of its own.  All other words go to the tokenizer itself.
     """
 
     #: White space for Python's ``split`` but not for the tokenizer.
     ODD = re.compile("[\x1c-\x1f]")
+    #: The parts of a word in ASCII that the tokenizer merges apart.
+    PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+    MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+    SUFFIX, END = "</w>", "\0"
 
     def __init__(self, path: str, max_words: int = 400_000):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark shares out the work
         self.coder = Tokenizer.from_file(path)
         self.kind = "<u2" if self.coder.get_vocab_size() <= 1 << 16 else "<u4"
         self.max_words, self.cache = max_words, {}
+        byte_of = {char: byte for byte, char in byte_characters().items()}
+        ranks = {}
+        for token, number in self.coder.get_vocab(with_added_tokens=False).items():
+            text = token.removesuffix(self.SUFFIX)
+            ranks[bytes(map(byte_of.__getitem__, text)) + self.END.encode() * (text != token)] = number
+        self.merger = Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[number for token, number in ranks.items() if token[1:].endswith(b"\0")]] = True
+
+    def _plain(self, word: str) -> list[str]:
+        """The parts of a word whose rules are simple, and nothing for any other word."""
+        if word.isascii():
+            return [] if "'" in word or "<|" in word or self.END in word else self.PARTS.findall(word.lower())
+        letters = word.rstrip(self.MARKS)
+        lower = letters.lower()
+        if not lower.isalpha() or "\u03a3" in letters or not is_normalized("NFC", letters):
+            return []
+        return [lower, word[len(letters):]] if len(letters) < len(word) else [lower]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words to the cache."""
+        parts = [self._plain(word) for word in words]
+        plain = [word for word, own in zip(words, parts, strict=True) if own]
+        others = [word for word, own in zip(words, parts, strict=True) if not own]
+        if plain:
+            ids = np.array(self.merger.encode_ordinary(self.END.join(chain(*parts, [""]))), self.kind)
+            last = np.cumsum([len(own) for own in parts if own]) - 1
+            cuts = (np.flatnonzero(self.ends[ids])[last] + 1) * ids.itemsize
+            data = ids.tobytes()
+            self.cache.update((word, data[a:b]) for word, a, b in zip(plain, [0, *cuts.tolist()], cuts.tolist()))
+        if others:
+            coded = self.coder.encode_batch(others, add_special_tokens=False)
+            self.cache.update((word, np.array(x.ids, self.kind).tobytes()) for word, x in zip(others, coded, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            words = re.split("[ \t-\r]+", text) if self.ODD.search(text) else text.split()
-            unseen = list(set(words).difference(self.cache))
-            if unseen:
-                if len(self.cache) > self.max_words:
-                    self.cache.clear()
-                    unseen = list(set(words))
-                coded = self.coder.encode_batch(unseen, add_special_tokens=False)
-                self.cache.update((word, np.array(x.ids, self.kind).tobytes()) for word, x in zip(unseen, coded, strict=True))
-            out.append(b"".join(map(self.cache.__getitem__, words)))
-        return out
+        words = [re.split("[ \t-\r]+", text) if self.ODD.search(text) else text.split() for text in texts]
+        if len(self.cache) > self.max_words:
+            self.cache.clear()
+        self._learn(list(set(chain.from_iterable(words)).difference(self.cache)))
+        return [b"".join(map(self.cache.__getitem__, own)) for own in words]
+
+
+def byte_characters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte.
+
+    Visible Latin-1 characters stand for themselves; the other bytes follow in order from
+    character 256 on.
+    """
+    visible = {b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 MANIFEST = "number long, name string, width long, documents long, tokens long"

@@ -29,6 +29,16 @@ def test_cached_ids_equal_the_tokenizers_ids():
     assert [np.frombuffer(x, coder.kind).tolist() + [1] for x in coder.encode(ODD * 2)] == ids_of(ODD * 2)
 
 
+def test_all_stored_words_and_tokens_have_the_tokenizers_ids():
+    import pyarrow.parquet as pq
+    texts = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet", columns=["text"]).column(0).to_pylist()
+    coder = tf.SpacedTokenizer(vocabulary())
+    tokens = [t.removesuffix("</w>") for t in coder.coder.get_vocab() if t.isascii()]
+    words = sorted({w for t in texts for w in (t or "").split()} | set(tokens) | {t + "." for t in tokens[::7]} | {a + b for a, b in zip(tokens, tokens[5:])})
+    coded = coder.coder.encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(x, coder.kind).tolist() for x in coder.encode(words)] == [x.ids for x in coded]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], list(range(0, 40_000, 3)), [0] * 700 + [10 ** 12], [7] * 600])
 def test_boundaries_are_found_anywhere(values):
     values = np.array(values, np.int64)
