@@ -63,16 +63,27 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder = spark, fresh_path(spark, name)
+        self.latest: dict[str, str] = {}
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *error) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        self._delete(self.folder)
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """``materialize`` below this workspace's own folder."""
+    def store(self, df: DataFrame, name: str, replace: bool = False) -> DataFrame:
+        """``materialize`` below this workspace's own folder.
+
+        With ``replace``, the table stored before under this name is deleted once the new one
+        is there.
+        """
         path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
+        if replace and name in self.latest:
+            self._delete(self.latest[name])
+        self.latest[name] = path
         return self.spark.read.parquet(path)
