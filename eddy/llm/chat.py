@@ -77,11 +77,15 @@ def canonical_turns(records: DataFrame, id_col: str = "conv_id", json_col: str =
     """``(id, layout, turns)`` of each JSON record.
 
     A null text or role is empty.  A record that is null, no JSON or of an unknown layout
-    has a null layout and no turns.  Repeated rows give repeated results; other columns are
-    ignored.
+    has a null layout and no turns, and so has one of more than 128 MB, which no variant can
+    hold.  Repeated rows give repeated results; other columns are ignored.
     """
-    record = F.try_parse_json(F.col(json_col))
-    parsed = records.select(F.col(id_col), record.alias("_record")).withColumn(
+    # in an array with a mark of its own behind it, a record can't have anything after its end
+    mark = F.md5(F.col(json_col))
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(json_col), F.lit(',"'), mark, F.lit('"]')), "variant", {"maxStringLen": "2000000000"})
+    whole = F.variant_get("_pair", "$[1]", "string") == F.col("_mark")
+    parsed = records.select(F.col(id_col), wrapped.alias("_pair"), mark.alias("_mark")).select(
+        F.col(id_col), F.when(whole, F.variant_get("_pair", "$[0]", "variant")).alias("_record")).withColumn(
         "_print", F.sha2(schema_skeleton(F.col("_record")), 256))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for known in reversed(LAYOUTS):

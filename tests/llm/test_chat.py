@@ -43,3 +43,14 @@ def test_unknown_broken_and_null_records(spark):
     assert [r["layout"] for r in rows] == [None, None, None, None, "messages"]
     assert [r["formatted"] for r in rows] == ["", "", "", "", "<turn >\n</turn>\n<turn user>\n5</turn>\n"]
     assert formatted(spark, []).collect() == []
+
+
+def test_very_long_texts_are_kept_and_broken_records_are_not(spark):
+    """Records made up for the test."""
+    long = F.concat(F.lit('{"prompt":"'), F.repeat(F.lit("ab"), 10_500_000), F.lit('","response":"x"}'))
+    turns = chat.canonical_turns(spark.range(1).select(F.col("id").alias("conv_id"), long.alias("record")))
+    assert tuple(turns.select("layout", F.transform("turns", lambda t: F.length(t["text"]))).first()) == ("prompt", [21_000_000, 1])
+    good = '{"prompt":"a","response":"b"}'
+    bad = [good + " x", good + "]", good + ',"x"]', good + "," + good, good[:-1], "", None]
+    rows = chat.canonical_turns(spark.createDataFrame(list(enumerate(bad)), "conv_id long, record string")).collect()
+    assert [(r["layout"], r["turns"]) for r in rows] == [(None, [])] * len(bad)
