@@ -27,7 +27,7 @@ class WordCachedTokenizer:
     the ids never change.
     """
 
-    def __init__(self, rank_file: str, max_words: int = 400_000):
+    def __init__(self, rank_file: str, max_words: int = 200_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
