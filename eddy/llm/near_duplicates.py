@@ -7,9 +7,10 @@
    similarity.
 3. Texts that agree in all samples of a band share a bucket.  Each bucket compares its
    texts with one leader, not with each other, so a bucket gives as many pairs as it has
-   texts.  Then large buckets are divided by a second band, and small ones compare all
-   texts that are still in different groups, each pair in one bucket only.  What is still large goes on with new leaders
-   while these join many texts.  The rest is compared completely, block against block.
+   texts.  Then small buckets, and the small ones among those that two bands make of a large
+   one, compare all texts that are still in different groups, each pair in one bucket only.
+   Large buckets go on with new leaders while these join many texts.  The rest of them is
+   compared completely, block against block, so a pair needs only one common band.
 4. Every pair is verified by its weighted Jaccard similarity over the whole texts, and the
    links are joined into groups.
 
@@ -186,9 +187,11 @@ def _grouped_texts(docs: DataFrame, threshold: float, work: Workspace) -> DataFr
     search = _LinkSearch(docs, slots, total, threshold, work)
     search.add(_likely_pairs(members, samples))
     members = search.unfinished(members.drop("leader").withColumn("group_id", F.col("doc_id")))
-    finer = work.store(_finer_buckets(members.where(F.col("texts") > SMALL_BUCKET)), "finer-buckets")
+    large = members.where(F.col("texts") > SMALL_BUCKET)
+    finer = work.store(_finer_buckets(large), "finer-buckets")
     search.add(_small_bucket_pairs(members.unionByName(finer).where(F.col("texts") <= SMALL_BUCKET), samples))
-    members, before = search.unfinished(finer.where(F.col("texts") > SMALL_BUCKET)), None
+    # two alike texts may have a single band in common, so the large buckets themselves go on
+    members, before = search.unfinished(large), None
     for turn in range(1, 1000):
         # leaders save comparisons only while they finish many texts
         left = members.count()

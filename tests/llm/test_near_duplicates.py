@@ -79,6 +79,22 @@ def test_pairs_in_a_large_template_family_are_found(spark):
     assert got == {i: i % 260 for i in range(300)}
 
 
+def test_large_buckets_lose_no_pair_with_a_single_common_band(spark, monkeypatch):
+    """The made-up family of the test above, with one band only, so that no second one can divide its bucket."""
+    monkeypatch.setattr(nd, "BANDS", 1)
+    monkeypatch.setattr(nd, "ROWS", 1)
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template, own = words(604), [words(45) for _ in range(260)]
+    texts = [template + x for x in own] + [template + x[:13] + words(32) for x in own[:40]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    band = {r["doc_id"]: r["bands"][0] for r in nd.sketches(docs, *nd.document_frequencies(docs)).collect()}
+    together = [i for i in range(260, 300) if band[i] == band[i - 260]]
+    assert len(together) > 20 and max(map(list(band.values()).count, band.values())) > nd.SMALL_BUCKET
+    got = {r["doc_id"]: r["group_id"] for r in nd.near_duplicate_groups(docs).collect()}
+    assert got == {i: i - 260 if i in together else i for i in range(300)}
+
+
 def test_blocks_bring_every_two_groups_together_once(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", 4)
     groups = [0] * 9 + [9] * 5 + list(range(14, 25))
