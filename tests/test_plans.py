@@ -14,6 +14,12 @@ def test_interval_join_is_an_equi_join_on_location_and_bucket(spark):
     assert "_bucket" in plan
 
 
+def test_interval_join_broadcasts_no_copied_rows(spark):
+    for job in (clicks.clicks_after_movements, clicks.clicks_after_movements_same_user):
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_running_min_mean_never_windows_a_whole_key(spark):
     df = readings.running_min_mean(spark, data_dir("sf0.01"))
     plan = _plan(df)
