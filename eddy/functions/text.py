@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +15,14 @@ DEFAULT_STOP_WORDS = (
 )
 
 
-@F.pandas_udf(T.StringType())
-def page_text(html: pd.Series) -> pd.Series:
-    """Paragraph text of each HTML page (see ``functions.html``); null for null pages."""
-    return html.map(paragraph_text, na_action="ignore")
+@F.udf(T.StringType(), useArrow=False)
+def page_text(html: str | None) -> str | None:
+    """Paragraph text of each HTML page (see ``functions.html``); null for null pages.
+
+    Pages are long, and an Arrow batch would hold ten thousand of them at once.  Here a
+    worker gets a hundred at a time.
+    """
+    return paragraph_text(html)
 
 
 def whitespace_to_spaces(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Physical-plan checks: the shapes that keep the jobs scalable."""
 
-from eddy.plans import clicks, flow, readings
+from eddy.plans import clicks, flow, readings, text
 from tests.support import data_dir
 
 
@@ -39,6 +39,12 @@ def test_no_python_in_session_summary(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_pages_reach_python_in_small_batches(spark):
+    for job in (text.ngram_counts, text.top_ngrams, text.token_positions):
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_interval_join_is_the_same_for_any_number_of_splits(spark):
     from eddy.operators.interval_join import clicks_after_movements
     from eddy.plans import clicks
