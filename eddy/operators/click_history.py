@@ -19,9 +19,9 @@ from eddy.sources.messages import decode_clicks, reject_reason
 
 PLACE = ["topic_partition", "msg_offset", "msg_ts"]
 FIELDS = [f.name for f in CLICK_SCHEMA.fields]
-HISTORY_SCHEMA = ("msg_key binary, value_sha256 string, topic_partition int, msg_offset long, msg_ts timestamp, "
+HISTORY_SCHEMA = ("msg_key binary, value_sha256 binary, topic_partition int, msg_offset long, msg_ts timestamp, "
                   "user_id int, device string, click_location string, client_event string, client_timestamp timestamp")
-QUARANTINE_SCHEMA = "msg_key binary, value_sha256 string, topic_partition int, msg_offset long, msg_ts timestamp, msg_value binary, reason string"
+QUARANTINE_SCHEMA = "msg_key binary, value_sha256 binary, topic_partition int, msg_offset long, msg_ts timestamp, msg_value binary, reason string"
 
 
 def send_day(key: Column) -> Column:
@@ -41,9 +41,12 @@ def quarantine_table(spark: SparkSession, path: str) -> MergeTable:
 def _first_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row for each key and value: the copy with the least broker time, partition and offset."""
     rows = new.select(old.columns).unionByName(old)
-    others = [c for c in old.columns if c not in ("msg_key", "value_sha256")]
-    first = F.min_by(F.struct(*others), F.struct("msg_ts", "topic_partition", "msg_offset"))
-    return rows.groupBy("msg_key", "value_sha256").agg(first.alias("_first")).select("msg_key", "value_sha256", "_first.*")
+    order = ["msg_ts", "topic_partition", "msg_offset"]
+    others = [c for c in old.columns if c not in ("msg_key", "value_sha256", *order)]
+    # older tables hold the digest as text, which takes twice the room
+    digest = F.when(F.length("value_sha256") == 64, F.unhex(F.col("value_sha256").cast("string"))).otherwise(F.col("value_sha256"))
+    firsts = rows.groupBy("msg_key", digest.alias("value_sha256")).agg(F.min(F.struct(*order, *others)).alias("_first"))
+    return firsts.select("msg_key", "value_sha256", "_first.*").select(old.columns)
 
 
 def load_clicks(messages: DataFrame, path: str, number: int | None = None) -> None:
@@ -55,8 +58,11 @@ def load_clicks(messages: DataFrame, path: str, number: int | None = None) -> No
     spark = messages.sparkSession
     with Workspace(spark, "click-load") as work:
         decoded = decode_clicks(messages, keep=("msg_key", "msg_value", *PLACE))
-        value = F.sha2(F.coalesce("msg_value", F.lit(b"")), 256)
-        stored = work.store(decoded.withColumns({"value_sha256": value, "reason": reject_reason()}), "decoded")
+        value = F.unhex(F.sha2(F.coalesce("msg_value", F.lit(b"")), 256))
+        digests = decoded.withColumns({"value_sha256": value, "reason": reject_reason()})
+        # only the quarantine keeps the messages themselves
+        kept = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        stored = work.store(digests.withColumn("msg_value", kept), "decoded")
         history_table(spark, path).merge(stored.where(F.col("reason").isNull()), _first_copies, number)
         quarantine_table(spark, path).merge(stored.where(F.col("reason").isNotNull()), _first_copies, number)
 

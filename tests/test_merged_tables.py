@@ -74,6 +74,18 @@ def test_click_history_keeps_the_first_copy_and_repeated_loads_change_nothing(sp
     assert rows() == {(3, 1), (1, 5), (1, 6), (0, 20)}
 
 
+def test_click_history_stores_digests_as_bytes_and_takes_over_older_ones(spark, tmp_path):
+    path, day = str(tmp_path), dt.datetime(2026, 3, 2, tzinfo=UTC)
+    sent = _messages(spark, [(int(day.timestamp() * 1000), _value(1, day), 0, 5, day)])
+    click_history.load_clicks(sent, path)
+    table = click_history.history_table(spark, path)
+    assert [len(r.value_sha256) for r in table.rows().collect()] == [32]
+    older = MergeTable(spark, f"{path}/older/clicks", click_history.HISTORY_SCHEMA.replace("value_sha256 binary", "value_sha256 string"), table.part)
+    older.merge(table.rows().withColumn("value_sha256", F.lower(F.hex("value_sha256"))), lambda old, new: new.select(old.columns))
+    click_history.load_clicks(sent, f"{path}/older")
+    assert click_history.history_table(spark, f"{path}/older").rows().collect() == table.rows().collect()
+
+
 def _feed(spark, df, order, start, folder, parts=3):
     """Let a stream read ``df`` in parts, with a restart after each."""
     cuts = [None, *df.select(order.cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.0), None]
