@@ -254,34 +254,28 @@ def _small_bucket_pairs(members: DataFrame, samples: DataFrame) -> DataFrame:
     """All pairs of small buckets' texts that are in different groups and likely alike, each once.
 
     A bucket's texts, at most ``SMALL_BUCKET``, are one row, and all their samples are
-    compared at once.  Two texts may share many buckets.  Each text knows the bands in which it
-    has a small bucket, and the samples show which of these it shares, so a pair is given by the
-    first of its common buckets only.
+    compared at once.  Two texts may share many buckets.  Each text knows all small buckets
+    that it is in, so a pair is given by the first of its common buckets only.
     """
-    first, second = np.triu_indices(BANDS, 1)
-    codes = np.concatenate([np.arange(BANDS), (first + 1) * BANDS + second])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for band, ids, groups, drawn, bands in zip(*(batch.column(i) for i in range(5)), strict=True):
+            for here, ids, groups, drawn, buckets in zip(*(batch.column(i) for i in range(5)), strict=True):
                 ids, groups = np.array(ids.as_py()), np.array(groups.as_py())
                 drawn = drawn.values.flatten().to_numpy().reshape(len(ids), -1)
-                agree = drawn[:, None] == drawn[None]
-                alike = agree.sum(2) >= LIKELY * BANDS * ROWS
+                alike = (drawn[:, None] == drawn[None]).sum(2) >= LIKELY * BANDS * ROWS
                 a, b = np.nonzero(alike & (ids[:, None] > ids[None]) & (groups[:, None] != groups[None]))
-                small = np.array([np.isin(codes, own) for own in bands.as_py()])
-                same = agree[a, b].reshape(len(a), BANDS, ROWS).all(2)
-                common = np.hstack([same, same[:, first] & same[:, second]]) & small[a]
-                here = codes[common.argmax(1)] == band.as_py()
-                left.append(ids[a[here]])
-                right.append(ids[b[here]])
+                here, own = here.as_py(), [set(x) for x in buckets.as_py()]
+                first = np.array([min(own[i] & own[j]) == here for i, j in zip(a, b, strict=True)], bool)
+                left.append(ids[a[first]])
+                right.append(ids[b[first]])
             yield pa.RecordBatch.from_pydict({"a": np.concatenate(left), "b": np.concatenate(right)})
 
-    known = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands")).join(samples, "doc_id")
-    rows = members.select("doc_id", "group_id", "band", "key").join(known, "doc_id").groupBy("band", "key").agg(
-        F.collect_list(F.struct("doc_id", "group_id", "samples", "bands")).alias("texts"))
-    return rows.select("band", "texts.doc_id", "texts.group_id", "texts.samples", "texts.bands").mapInArrow(compare, "a long, b long")
+    members = members.select("doc_id", "group_id", F.xxhash64("band", "key").alias("bucket"))
+    known = members.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")).join(samples, "doc_id")
+    rows = members.join(known, "doc_id").groupBy("bucket").agg(
+        F.collect_list(F.struct("doc_id", "group_id", "samples", "buckets")).alias("texts"))
+    return rows.select("bucket", "texts.doc_id", "texts.group_id", "texts.samples", "texts.buckets").mapInArrow(compare, "a long, b long")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ def test_large_buckets_lose_no_pair_with_a_single_common_band(spark, monkeypatch
     assert got == {i: i - 260 if i in together else i for i in range(300)}
 
 
+def test_equal_samples_in_different_buckets_hide_no_pair(spark):
+    """Samples are kept shortened, so texts may seem to share a bucket that they do not share."""
+    members = spark.createDataFrame([(1, 1, 0, 10), (3, 3, 0, 10), (2, 2, 0, 20), (4, 4, 0, 20), (1, 1, 1, 30), (2, 2, 1, 30)],
+                                    "doc_id long, group_id long, band int, key long")
+    size = nd.BANDS * nd.ROWS
+    samples = spark.createDataFrame([(1, [7] * size), (2, [7] * size), (3, [8] * size), (4, [9] * size)], "doc_id long, samples array<short>")
+    assert [tuple(r) for r in nd._small_bucket_pairs(members, samples).collect()] == [(2, 1)]
+
+
 def test_blocks_bring_every_two_groups_together_once(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", 4)
     groups = [0] * 9 + [9] * 5 + list(range(14, 25))
