@@ -39,13 +39,17 @@ def quarantine_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def _first_copies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row for each key and value: the copy with the least broker time, partition and offset."""
-    rows = new.select(old.columns).unionByName(old)
+    """One row for each key and value: the copy with the least broker time, partition and offset.
+
+    The rows are shuffled once, by ranges of the key.  It begins with the send time, so each
+    task also holds few of the days that the table is divided into.
+    """
     order = ["msg_ts", "topic_partition", "msg_offset"]
     others = [c for c in old.columns if c not in ("msg_key", "value_sha256", *order)]
     # older tables hold the digest as text, which takes twice the room
     digest = F.when(F.length("value_sha256") == 64, F.unhex(F.col("value_sha256").cast("string"))).otherwise(F.col("value_sha256"))
-    firsts = rows.groupBy("msg_key", digest.alias("value_sha256")).agg(F.min(F.struct(*order, *others)).alias("_first"))
+    rows = new.select(old.columns).unionByName(old).withColumn("value_sha256", digest).repartitionByRange("msg_key", "value_sha256")
+    firsts = rows.groupBy("msg_key", "value_sha256").agg(F.min(F.struct(*order, *others)).alias("_first"))
     return firsts.select("msg_key", "value_sha256", "_first.*").select(old.columns)
 
 
@@ -63,8 +67,8 @@ def load_clicks(messages: DataFrame, path: str, number: int | None = None) -> No
         # only the quarantine keeps the messages themselves
         kept = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
         stored = work.store(digests.withColumn("msg_value", kept), "decoded")
-        history_table(spark, path).merge(stored.where(F.col("reason").isNull()), _first_copies, number)
-        quarantine_table(spark, path).merge(stored.where(F.col("reason").isNotNull()), _first_copies, number)
+        history_table(spark, path).merge(stored.where(F.col("reason").isNull()), _first_copies, number, in_order=True)
+        quarantine_table(spark, path).merge(stored.where(F.col("reason").isNotNull()), _first_copies, number, in_order=True)
 
 
 def click_history(spark: SparkSession, path: str) -> DataFrame:

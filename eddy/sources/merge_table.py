@@ -59,13 +59,14 @@ class MergeTable:
         """The current rows, or those that the updates with smaller numbers than ``before`` left."""
         return self._read(self._places(before)[1])
 
-    def merge(self, changes: DataFrame, combine: Combine, number: int | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, number: int | None = None, in_order: bool = False) -> None:
         """Replace the touched parts by ``combine(rows there, changes)``.
 
         ``combine`` gets and gives rows of the table's schema; ``changes`` may have other
         columns but needs those that ``part`` uses.  It is read twice, so pass stored rows if
         they are costly to derive.  Updates are numbered in order; a stream passes the number
-        of its micro-batch.
+        of its micro-batch.  ``in_order`` tells that ``combine`` leaves even shares of rows that are
+        in the order of the parts, so they are written without another shuffle.
         """
         newest, places = self._places(number)
         if number is None:
@@ -77,7 +78,8 @@ class MergeTable:
         folder = f"{number}-{uuid.uuid4().hex[:12]}"
         merged = combine(old, changes).withColumn("part", self.part)
         # files of even size: a part with most of the rows is written by several tasks
-        merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/rows/{folder}")
+        even = merged if in_order else merged.hint("rebalance", "part")
+        even.write.partitionBy("part").parquet(f"{self.path}/rows/{folder}")
         written = self.spark.read.schema(f"{self.schema}, part string").parquet(f"{self.path}/rows/{folder}")
         there = {r["part"]: folder for r in written.select("part").distinct().collect()}
         places = {part: f for part, f in places.items() if part not in touched} | there
