@@ -133,11 +133,10 @@ def gram_logs(grams: np.ndarray, levels: list[Level], depth: int) -> np.ndarray:
 def text_grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all grams of the texts and their ends, and where each text begins among them."""
     edge = bytes([EDGE])
-    coded = np.frombuffer(b"".join(edge * depth + x + edge for x in texts), np.uint8).astype(np.uint64)
+    data = bytes(8) + b"".join(edge * depth + x + edge for x in texts)
     lengths = np.array([len(x) + 1 for x in texts], np.int64)
     starts = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) + np.repeat(depth * np.arange(1, len(texts) + 1), lengths)
-    codes = coded[place]
-    for d in range(1, depth + 1):
-        codes |= coded[place - d] << np.uint64(8 * (depth + 1 - d))
-    return codes, starts
+    before = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))  # the eight bytes before each byte, the nearest on top
+    codes = before >> np.uint64(8 * (8 - depth)) << _BYTE | np.frombuffer(data, np.uint8, offset=8)
+    edges = (starts + depth * np.arange(len(texts)))[:, None] + np.arange(depth)
+    return np.delete(codes, edges), starts

@@ -112,5 +112,12 @@ def test_score_learns_from_more_than_two_bytes(spark):
     assert all(-r["score"] / math.log10(2) < 2.4 * 200 for r in out) and out
 
 
+def test_stored_rows_take_less_room_than_the_texts(spark, tmp_path):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").selectExpr("doc_id", "text", "doc_id % 10 = 0 AS held_out").coalesce(1)
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    scoring.numbered(docs, byte_model.depth_for(size)).write.parquet(str(tmp_path / "rows"))
+    assert sum(x.stat().st_size for x in (tmp_path / "rows").glob("*.parquet")) < size
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string, score int")).collect() == []
