Stays: users' movements reach Python as plain rows (segment_dwell_monitor)

Symptom: segment_dwell_monitor spent most of its CPU time in Python, 11794 of 12367 CPU seconds a GB.
Evidence: transformWithStateInPandas builds a pandas frame for each user and batch and one for each result, mostly for a single row.
Fix: transformWithState hands over the same rows without frames; the state and its timers work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2601 -> 1593 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9907 -> 5084 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2576 -> 1643 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -61,15 +60,13 @@ class _StayTracker(StatefulProcessor):
         self.recent = handle.getListState("recent", "at long, location string, segment string")
         self.stay = handle.getValueState("stay", "location string, segment string, started long, last long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = {(int(r.at), *(None if pd.isna(x) else x for x in (r.location, r.segment)))
-                   for frame in rows for r in frame.itertuples(index=False)}
-        yield from self._advance(key, arrived, timerValues)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        yield from self._advance(key, {(r.at, r.location, r.segment) for r in rows}, timerValues)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         yield from self._advance(key, set(), timerValues)
 
-    def _advance(self, key, arrived: set, timers) -> Iterator[pd.DataFrame]:
+    def _advance(self, key, arrived: set, timers) -> Iterator[Row]:
         reached = timers.getCurrentWatermarkInMs() * 1000 + MARGIN
         known = sorted(arrived | {tuple(r) for r in self.recent.get()}, key=movement_order)
         ready = [r for r in known if r[0] <= reached]
@@ -83,10 +80,8 @@ class _StayTracker(StatefulProcessor):
         due = [r[0] for r in waiting[:1]] + ([stay[3] + SILENCE] if stay else [])
         if due:  # a timer fires when the watermark has passed it
             self.handle.registerTimer(-(-(min(due) - MARGIN) // 1000) - 1)
-        if ended:
-            location, segment, started, end, timed_out = zip(*ended, strict=True)
-            yield pd.DataFrame({"user_id": [key[0]] * len(ended), "segment": segment, "location": location,
-                                "started": started, "ended": end, "timed_out": timed_out})
+        for location, segment, started, end, timed_out in ended:
+            yield Row(user_id=key[0], segment=segment, location=location, started=started, ended=end, timed_out=timed_out)
 
     def close(self) -> None:
         pass
@@ -102,7 +97,7 @@ def segment_stays(movements: DataFrame) -> DataFrame:
     usable = F.col("user_timestamp").between(F.col("msg_ts") - F.expr(f"INTERVAL {LATENESS}"), F.col("msg_ts"))
     rows = movements.where(F.col("user_id").isNotNull() & usable).withWatermark("user_timestamp", f"{LATENESS} {MARGIN} microseconds")
     stays = rows.select("user_id", F.unix_micros("user_timestamp").alias("at"), "location", "segment", "user_timestamp").groupBy(
-        "user_id").transformWithStateInPandas(_StayTracker(), STAY_SCHEMA, "append", "eventTime")
+        "user_id").transformWithState(_StayTracker(), STAY_SCHEMA, "append", "eventTime")
     return stays.select("user_id", "segment", "location", F.timestamp_micros("started").alias("started_at"),
                         F.timestamp_micros("ended").alias("ended_at"),
                         ((F.col("ended") - F.col("started")) / 60_000_000).alias("dwell_minutes"), "timed_out")

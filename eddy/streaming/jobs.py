@@ -181,7 +181,11 @@ def click_history_monitor(messages: DataFrame, path: str, checkpoint: str, avail
 
 
 def segment_dwell_monitor(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Emit each stay of a user in a segment and location once, when it has ended."""
+    """Emit each stay of a user in a segment and location once, when it has ended.
+
+    Spark cannot continue a checkpoint whose state was kept by ``transformWithStateInPandas``;
+    read the topic again with a new checkpoint and sink then.
+    """
     spark = messages.sparkSession
     stays = segment_stays(msg.decode_movements(messages, keep=("msg_ts",)))
     writer = (stays.writeStream.outputMode("append").format("parquet")

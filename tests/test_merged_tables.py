@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eddy.operators import bloom, click_history
 from eddy.operators import clickstream as cs
 from eddy.operators import summaries as sm
+from eddy.operators.dwell import segment_stays
 from eddy.plans import clicks, clicks_sql, watchlist
 from eddy.sources import messages as msg
 from eddy.sources.merge_table import MergeTable
@@ -195,6 +196,23 @@ def test_stays_end_by_a_movement_or_by_silence(spark, tmp_path):
     assert {r.timed_out for r in stays.collect()} == {True, False}
 
 
+def test_stays_keep_null_places_and_ignore_repeats(spark, tmp_path):
+    """Made-up movements, which reach Python as plain rows and not as a pandas frame for each user."""
+    at = lambda hours: dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(hours=hours)
+    moved = [(1, '"asia"', "null", at(0)), (1, '"asia"', "null", at(0)), (1, "null", '"a"', at(1)), ("null", '"asia"', '"a"', at(2)),
+             (1, "null", '"a"', at(3)), (2, '"asia"', '"b"', at(60))]
+    sent = _messages(spark, [(1, f'{{"user_id":{user},"location":{location},"segment":{segment},"user_timestamp":{int(t.timestamp())}}}', 0, i, t)
+                             for i, (user, location, segment, t) in enumerate(moved)])
+    folder, sink = str(tmp_path / "in"), str(tmp_path / "out")
+    sent.write.parquet(folder)
+    arriving = spark.readStream.schema(sent.schema).parquet(folder)
+    jobs.segment_dwell_monitor(arriving, sink, str(tmp_path / "c"), available_now=True).awaitTermination()
+    stays = {(r.user_id, r.segment, r.location, r.dwell_minutes, r.timed_out) for r in spark.read.parquet(sink).collect()}
+    assert stays == {(1, None, "asia", 60.0, False), (1, "a", None, 26 * 60.0, True)}
+    plan = segment_stays(msg.decode_movements(arriving, keep=("msg_ts",)))._jdf.queryExecution().analyzed().toString()
+    assert "TransformWithState" in plan and "pandas" not in plan
+
+
 def test_growing_filter_equals_one_built_at_once(spark, tmp_path):
     base, sink = data_dir("sf0.001"), str(tmp_path / "out")
     items = watchlist.inserted_items(spark, base)
