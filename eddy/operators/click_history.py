@@ -68,7 +68,9 @@ def load_clicks(messages: DataFrame, path: str, number: int | None = None) -> No
         kept = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
         stored = work.store(digests.withColumn("msg_value", kept), "decoded")
         history_table(spark, path).merge(stored.where(F.col("reason").isNull()), _first_copies, number, in_order=True)
-        quarantine_table(spark, path).merge(stored.where(F.col("reason").isNotNull()), _first_copies, number, in_order=True)
+        # a merge reads its changes several times, and mostly few of the messages are unusable
+        rejected = work.store(stored.where(F.col("reason").isNotNull()), "rejected")
+        quarantine_table(spark, path).merge(rejected, _first_copies, number, in_order=True)
 
 
 def click_history(spark: SparkSession, path: str) -> DataFrame:

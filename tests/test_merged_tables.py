@@ -100,6 +100,25 @@ def test_click_history_shuffles_its_rows_once(spark, tmp_path):
     assert rows.count() == 96
 
 
+def test_quarantine_reads_only_unusable_messages(spark, tmp_path, monkeypatch):
+    day, merge, read = dt.datetime(2026, 3, 2, tzinfo=UTC), MergeTable.merge, {}
+
+    def counted(table, changes, *args, **options):
+        read[os.path.basename(table.path)] = spark.read.parquet(*changes.inputFiles()).count()
+        merge(table, changes, *args, **options)
+
+    monkeypatch.setattr(MergeTable, "merge", counted)
+    values = [_value(1, day), _value(2, day), _value(2, day), "{broken", "{broken", None]
+    sent = _messages(spark, [(1, value, 0, i, day) for i, value in enumerate(values)])
+    click_history.load_clicks(sent, str(tmp_path / "some"))
+    assert read == {"clicks": 6, "quarantine": 3}
+    rejects = click_history.quarantine_table(spark, str(tmp_path / "some")).rows().collect()
+    assert {(r.msg_offset, r.reason) for r in rejects} == {(3, "unparseable"), (5, "unparseable")}
+    click_history.load_clicks(sent.where("msg_offset < 3"), str(tmp_path / "none"))
+    assert read == {"clicks": 3, "quarantine": 0}
+    assert click_history.quarantine_table(spark, str(tmp_path / "none")).rows().count() == 0
+
+
 def _feed(spark, df, order, start, folder, parts=3):
     """Let a stream read ``df`` in parts, with a restart after each."""
     cuts = [None, *df.select(order.cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.0), None]
