Stays: state and timers are written only when they change (segment_dwell_monitor)

Symptom: most CPU time of segment_dwell_monitor is still spent in Python, 4688 of 5293 CPU seconds a GB.
Evidence: for each user and timer, the tracker cleared empty lists, rewrote an unchanged stay and replaced its timer; each of these is a call from Python to the JVM.
Fix: the tracker compares the new state and timer with the stored ones and writes only what differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2601 -> 1593 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9907 -> 5084 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2576 -> 1643 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -64,22 +64,30 @@ class _StayTracker(StatefulProcessor):
         yield from self._advance(key, {(r.at, r.location, r.segment) for r in rows}, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._advance(key, set(), timerValues)
+        yield from self._advance(key, set(), timerValues, expiredTimerInfo.getExpiryTimeInMs())
 
-    def _advance(self, key, arrived: set, timers) -> Iterator[Row]:
-        reached = timers.getCurrentWatermarkInMs() * 1000 + MARGIN
-        known = sorted(arrived | {tuple(r) for r in self.recent.get()}, key=movement_order)
+    def _advance(self, key, arrived: set, times, fired: int | None = None) -> Iterator[Row]:
+        reached = times.getCurrentWatermarkInMs() * 1000 + MARGIN
+        stored = {tuple(r) for r in self.recent.get()}
+        known = sorted(arrived | stored, key=movement_order)
         ready = [r for r in known if r[0] <= reached]
         waiting = known[len(ready):]
-        stay, ended = follow(tuple(self.stay.get()) if self.stay.exists() else None, ready, reached)
-
-        self.recent.put(waiting) if waiting else self.recent.clear()
-        self.stay.update(stay) if stay else self.stay.clear()
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
+        before = self.stay.get()
+        stay, ended = follow(before, ready, reached)
+
+        # each access to the state is a call to the JVM, so only what has changed is written
+        if set(waiting) != stored:
+            self.recent.put(waiting) if waiting else self.recent.clear()
+        if stay != before:
+            self.stay.update(stay) if stay else self.stay.clear()
         due = [r[0] for r in waiting[:1]] + ([stay[3] + SILENCE] if stay else [])
-        if due:  # a timer fires when the watermark has passed it
-            self.handle.registerTimer(-(-(min(due) - MARGIN) // 1000) - 1)
+        # a timer fires when the watermark has passed it, and Spark deletes it then
+        wanted = {-(-(min(due) - MARGIN) // 1000) - 1} if due else set()
+        active = set(self.handle.listTimers()) - {fired}
+        for timer in active - wanted:
+            self.handle.deleteTimer(timer)
+        for timer in wanted - active:
+            self.handle.registerTimer(timer)
         for location, segment, started, end, timed_out in ended:
             yield Row(user_id=key[0], segment=segment, location=location, started=started, ended=end, timed_out=timed_out)
 

@@ -4,13 +4,15 @@ import datetime as dt
 import os
 import random
 from collections import Counter
+from unittest.mock import Mock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eddy.operators import bloom, click_history
 from eddy.operators import clickstream as cs
 from eddy.operators import summaries as sm
-from eddy.operators.dwell import segment_stays
+from eddy.operators.dwell import _StayTracker, segment_stays
 from eddy.plans import clicks, clicks_sql, watchlist
 from eddy.sources import messages as msg
 from eddy.sources.merge_table import MergeTable
@@ -232,6 +234,19 @@ def test_stays_keep_null_places_and_ignore_repeats(spark, tmp_path):
     assert "TransformWithState" in plan and "pandas" not in plan
 
 
+def test_a_repeated_movement_writes_no_state():
+    handle, times = Mock(), Mock()
+    recent, stay = handle.getListState.return_value, handle.getValueState.return_value
+    recent.get.return_value, stay.get.return_value = iter([]), ("asia", "a", 0, 0)
+    handle.listTimers.return_value = iter([24 * 3_600_000 - 1001])
+    times.getCurrentWatermarkInMs.return_value = 1000
+    tracker = _StayTracker()
+    tracker.init(handle)
+    assert list(tracker.handleInputRows((1,), iter([Row(at=0, location="asia", segment="a")]), times)) == []
+    for write in (recent.put, recent.clear, stay.update, stay.clear, handle.deleteTimer, handle.registerTimer):
+        write.assert_not_called()
+
+
 def test_growing_filter_equals_one_built_at_once(spark, tmp_path):
     base, sink = data_dir("sf0.001"), str(tmp_path / "out")
     items = watchlist.inserted_items(spark, base)
